@@ -6,6 +6,7 @@ The folder holding the sample tables (sf0.001, sf0.01, sf0.1 and the small
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -66,7 +67,7 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, float):
         if math.isnan(value):
@@ -74,10 +75,12 @@ def _norm(value):
         return round(value, 6)
     if isinstance(value, Decimal):
         return round(float(value), 4)
-    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
-        return _norm(value.item())
     if isinstance(value, pd.Timestamp):
         return value.date()
+    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
+        return _norm(value.item())
+    if isinstance(value, datetime.datetime):
+        return value.date() if (value.hour, value.minute, value.second) == (0, 0, 0) else value
     return value
 
 

@@ -167,3 +167,33 @@ def traffic_totals(traffic: DataFrame, start: dt.date | None = None,
         .groupBy("plant")
         .agg(F.sum("quantity").alias("total_traffic"))
     )
+
+
+def store_plants(stores: DataFrame) -> DataFrame:
+    """Trimmed store codes with the number of store rows carrying each."""
+    return (
+        stores.select(rtrim_blanks("plant").alias("plant"))
+        .where(F.col("plant").isNotNull())
+        .groupBy("plant")
+        .agg(F.count(F.lit(1)).alias("store_rows"))
+    )
+
+
+def store_lines(bills_item: DataFrame, bills_head: DataFrame, stores: DataFrame,
+                start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Lines joined to their receipts and to the store list, without coupons.
+
+    ``weight`` is how many joined rows each line stands for: header copies times
+    store rows of that code.  Receipts meet the store list at receipt grain with a
+    size-checked broadcast, so a hot store never forms one skewed join partition.
+    """
+    receipts = receipt_plants(bills_head).join(bounded_broadcast(store_plants(stores)), "plant")
+    receipts = receipts.select("billnum", "plant",
+                               (F.col("head_copies") * F.col("store_rows")).alias("weight"))
+    if start is None:
+        items = bills_item
+    else:
+        items = bills_item.where((F.col("calday") >= F.lit(start)) & (F.col("calday") <= F.lit(end)))
+    lines = items.where(F.col("billnum").isNotNull()).select(
+        "billnum", "billitem", "material", "qty", "calday", gross().alias("gross"))
+    return lines.join(receipts, "billnum")
