@@ -14,7 +14,7 @@ DAY_FORMATS = ("yyyyMMdd", "yyyy-MM-dd", "dd.MM.yyyy")
 def parse_day_text(text: Column, formats: tuple[str, ...] = DAY_FORMATS) -> Column:
     """Parse day text in any of ``formats`` after trimming blanks; NULL otherwise."""
     trimmed = F.trim(text)
-    return F.coalesce(*[F.try_to_date(trimmed, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(trimmed, fmt) for fmt in formats])
 
 
 def parse_run_date(value: str | dt.date) -> dt.date:

@@ -64,7 +64,7 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _write_version(df: DataFrame, path: str) -> int:
+def write_version(df: DataFrame, path: str) -> int:
     """Write one part version and return its row count, observed during the write."""
     from pyspark.sql import Observation
 
@@ -74,7 +74,7 @@ def _write_version(df: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
-def _commit(spark: SparkSession, table_dir: str, entries: list[tuple[str, int, int]]) -> None:
+def commit(spark: SparkSession, table_dir: str, entries: list[tuple[str, int, int]]) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log = spark.createDataFrame([(p, v, r, now) for p, v, r in entries], COMMIT_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{table_dir}/_commits")
@@ -83,8 +83,8 @@ def _commit(spark: SparkSession, table_dir: str, entries: list[tuple[str, int, i
 def replace_whole(spark: SparkSession, df: DataFrame, table_dir: str) -> int:
     """Replace the entire table with ``df``; returns the rows now stored."""
     version = next_version(spark, table_dir)
-    rows = _write_version(df, f"{table_dir}/part={WHOLE}/v={version}")
-    _commit(spark, table_dir, [(WHOLE, version, rows)])
+    rows = write_version(df, f"{table_dir}/part={WHOLE}/v={version}")
+    commit(spark, table_dir, [(WHOLE, version, rows)])
     return rows
 
 
@@ -124,7 +124,7 @@ def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_
         if key in current and current[key][1] > 0:
             old = spark.read.schema(schema).parquet(f"{table_dir}/part={key}/v={current[key][0]}")
             new_rows = old.where(~in_range).unionByName(new_rows)
-        rows = _write_version(new_rows, f"{table_dir}/part={key}/v={version}")
+        rows = write_version(new_rows, f"{table_dir}/part={key}/v={version}")
         entries.append((key, version, rows))
-    _commit(spark, table_dir, entries)
+    commit(spark, table_dir, entries)
     return {k: r for k, _, r in entries}
