@@ -128,3 +128,21 @@ def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_
         entries.append((key, version, rows))
     commit(spark, table_dir, entries)
     return {k: r for k, _, r in entries}
+
+
+def replace_part(spark: SparkSession, df: DataFrame, table_dir: str, part: str) -> int:
+    """Replace one part (for example one month) of a table; returns its rows."""
+    version = next_version(spark, table_dir)
+    rows = write_version(df, f"{table_dir}/part={part}/v={version}")
+    commit(spark, table_dir, [(part, version, rows)])
+    return rows
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType,
+               keep=lambda part: True) -> DataFrame:
+    """The newest committed version of the parts whose key ``keep`` accepts."""
+    paths = [f"{table_dir}/part={p}/v={v}" for p, (v, rows) in sorted(current_parts(spark, table_dir).items())
+             if rows > 0 and keep(p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
