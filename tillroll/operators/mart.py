@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import gross, whole_hundreds
@@ -80,7 +80,7 @@ def coupon_promo_rows(coupons: DataFrame, promos: DataFrame) -> DataFrame:
         "bill", "material", "coupon_num",
         rtrim_blanks("coupon_promo").alias("promo_key"),
     ).where(F.col("bill").isNotNull() & F.col("material").isNotNull())
-    return cp.join(bounded_broadcast(promo_rows(promos)), "promo_key", "left")
+    return cp.join(bounded_broadcast(promo_rows(promos), within=promos), "promo_key", "left")
 
 
 def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
@@ -156,6 +156,31 @@ def coupons_on_lines(lines: DataFrame, coupons: DataFrame,
     return keys.join(cp, ["billnum", "material"]).select(*group, "coupon_num").distinct()
 
 
+def matched_coupon_numbers(bills_item: DataFrame, bills_head: DataFrame, coupons: DataFrame,
+                           start: dt.date | None, end: dt.date | None,
+                           period: Column | None = None, period_name: str | None = None) -> DataFrame:
+    """Distinct ([period,] plant, coupon_num) of coupon rows joining an in-range line.
+
+    Driven from the coupon side: coupon rows are kept when their (bill, material)
+    has a line in range, which moves only the two keys of the lines, then meet
+    their receipt's store codes, whose exchange is shared with the main line
+    join.  With a period, a coupon counts in each period holding a matched line.
+    """
+    cp = (coupons.select(F.col("bill").alias("billnum"), "material", "coupon_num")
+          .where(F.col("coupon_num").isNotNull() & F.col("billnum").isNotNull()
+                 & F.col("material").isNotNull()))
+    lines = lines_in_range(bills_item, start, end)
+    group: tuple[str, ...] = ()
+    if period is None:
+        matched = cp.join(lines.select("billnum", "material"), ["billnum", "material"], "left_semi")
+    else:
+        group = (period_name,)
+        keys = lines.select("billnum", "material", period.alias(period_name)).distinct()
+        matched = cp.join(keys, ["billnum", "material"])
+    return (matched.join(receipt_plants(bills_head), "billnum")
+            .select(*group, "plant", "coupon_num").distinct())
+
+
 def traffic_totals(traffic: DataFrame, start: dt.date | None = None,
                    end: dt.date | None = None) -> DataFrame:
     """Footfall per trimmed store code, over all dates or over [start, end]."""
@@ -187,7 +212,8 @@ def store_lines(bills_item: DataFrame, bills_head: DataFrame, stores: DataFrame,
     store rows of that code.  Receipts meet the store list at receipt grain with a
     size-checked broadcast, so a hot store never forms one skewed join partition.
     """
-    receipts = receipt_plants(bills_head).join(bounded_broadcast(store_plants(stores)), "plant")
+    receipts = receipt_plants(bills_head).join(
+        bounded_broadcast(store_plants(stores), within=stores), "plant")
     receipts = receipts.select("billnum", "plant",
                                (F.col("head_copies") * F.col("store_rows")).alias("weight"))
     if start is None:

@@ -118,7 +118,7 @@ def footfall_anomalies(t: dict[str, DataFrame]) -> DataFrame:
 
 def daily_conversion(t: dict[str, DataFrame]) -> DataFrame:
     """Receipts divided by visitors per store and day, with that day's footfall only."""
-    known = bounded_broadcast(store_plants(t["stores"]).select("plant"))
+    known = bounded_broadcast(store_plants(t["stores"]).select("plant"), within=t["stores"])
     receipts = (
         t["bills_head"].where(F.col("calday").isNotNull())
         .groupBy(rtrim_blanks("plant").alias("plant"), F.col("calday").alias("day"))

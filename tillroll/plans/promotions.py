@@ -29,7 +29,7 @@ def unmatched_coupons(t: dict[str, DataFrame]) -> DataFrame:
     promo_ids = bounded_broadcast(
         t["promos"].select(rtrim_blanks("coupon_promo").alias("promo_key"))
         .where(F.col("promo_key").isNotNull()).distinct()
-        .withColumn("promo_known", F.lit(True)))
+        .withColumn("promo_known", F.lit(True)), within=t["promos"])
     items = t["bills_item"].where(F.col("billnum").isNotNull())
     bills = items.select(F.col("billnum").alias("bill")).distinct().withColumn("bill_known", F.lit(True))
     products = (
@@ -69,8 +69,8 @@ def promo_material_mismatch(t: dict[str, DataFrame]) -> DataFrame:
         .where(F.col("promo_key").isNotNull() & F.col("material").isNotNull())
     )
     mismatched = (
-        coupons.join(bounded_broadcast(has_product), "promo_key", "left_semi")
-        .join(bounded_broadcast(same), ["promo_key", "material"], "left")
+        coupons.join(bounded_broadcast(has_product, within=t["promos"]), "promo_key", "left_semi")
+        .join(bounded_broadcast(same, within=t["promos"]), ["promo_key", "material"], "left")
         .where(F.col("same_product").isNull())
     )
     return mismatched.groupBy(F.col("promo_key").alias("coupon_promo")).agg(
@@ -166,7 +166,7 @@ def promo_type_summary(t: dict[str, DataFrame]) -> DataFrame:
     used = (
         coupons.where(F.col("promo_key").isNotNull())
         .join(bounded_broadcast(promos.select("promo_key", "promo_type")
-                                .where(F.col("promo_key").isNotNull())), "promo_key")
+                                .where(F.col("promo_key").isNotNull()), within=t["promos"]), "promo_key")
         .groupBy("promo_type").agg(F.count(F.lit(1)).alias("coupons"),
                                    F.count_distinct("coupon_num").alias("coupon_nums"))
     )
@@ -198,7 +198,7 @@ def receipt_lines_enriched(t: dict[str, DataFrame]) -> DataFrame:
     """
     stores = bounded_broadcast(t["stores"].select(
         rtrim_blanks("plant").alias("plant"), rtrim_blanks("plant_txt").alias("plant_txt"))
-        .where(F.col("plant").isNotNull()))
+        .where(F.col("plant").isNotNull()), within=t["stores"])
     heads = t["bills_head"].select("billnum", rtrim_blanks("plant").alias("plant"),
                                    F.col("calday").alias("head_day"))
     receipts = heads.join(stores, "plant")
@@ -211,7 +211,7 @@ def receipt_lines_enriched(t: dict[str, DataFrame]) -> DataFrame:
         rtrim_blanks("coupon_promo").alias("coupon_promo"))
     promos = bounded_broadcast(t["promos"].select(
         rtrim_blanks("coupon_promo").alias("coupon_promo"), "promo_type", "discount")
-        .where(F.col("coupon_promo").isNotNull()))
+        .where(F.col("coupon_promo").isNotNull()), within=t["promos"])
     with_coupons = lines.join(coupons, ["billnum", "material"], "left")
     full = with_coupons.join(promos, "coupon_promo", "left")
     return full.select(

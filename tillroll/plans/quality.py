@@ -108,7 +108,7 @@ def heads_without_lines(t: dict[str, DataFrame]) -> DataFrame:
 
 def unknown_store_receipts(t: dict[str, DataFrame]) -> DataFrame:
     """Sales recorded at store codes missing from the store list."""
-    known = bounded_broadcast(store_plants(t["stores"]).select("plant"))
+    known = bounded_broadcast(store_plants(t["stores"]).select("plant"), within=t["stores"])
     heads = (
         t["bills_head"].select("billnum", rtrim_blanks("plant").alias("plant"))
         .join(known, "plant", "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+# Outcome of the size check per checked frame, kept while the frame lives.
+_SMALL: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; counted once per frame.
+
+    The count stops after ``limit + 1`` rows, and for a stored lookup it is
+    answered from Parquet footers.
+    """
+    known = _SMALL.get(df)
+    if known is None:
+        known = df.limit(limit + 1).count() <= limit
+        _SMALL[df] = known
+    return known
+
+
+def bounded_broadcast(df: DataFrame, within: DataFrame | None = None,
+                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven to be small.
 
-    The count of a lookup table is answered from Parquet footers, so the check is
-    cheap; above the limit the frame is returned unchanged and Spark shuffles it.
+    ``within`` names a frame that ``df`` is derived from and is no larger than
+    (a lookup table it filters or groups); its checked size then bounds ``df``
+    and the check is shared by every query over that table.  Above the limit
+    the frame is returned unchanged and Spark plans a shuffle join.
     """
-    if df.limit(limit + 1).count() <= limit:
+    if is_small(within if within is not None else df, limit):
         return F.broadcast(df)
     return df
 
