@@ -27,7 +27,13 @@ from tillroll import schemas
 from tillroll.functions.dates import last_day_of_month
 from tillroll.jobs.mart import BACKFILL_MONTHS
 from tillroll.operators import storage
-from tillroll.operators.mart import coupons_on_lines, mart_lines, traffic_totals
+from tillroll.operators.mart import (
+    coupon_lines,
+    matched_coupon_numbers,
+    receipt_measures,
+    receipts_at_plants,
+    traffic_totals,
+)
 from tillroll.plans.report import finish_report
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_retail
@@ -48,15 +54,16 @@ def add_month(spark: SparkSession, tables: dict[str, DataFrame], state_root: str
     """Fold the facts dated in ``month`` into the state."""
     first, last = month.replace(day=1), last_day_of_month(month)
     key = storage.month_key(first)
-    lines = mart_lines(tables["bills_item"], tables["bills_head"], tables["coupons"],
-                       tables["promos"], first, last)
-    per_receipt = lines.groupBy("plant", "billnum").agg(
-        F.sum(F.col("gross") * F.col("weight")).cast("decimal(38,2)").alias("revenue"),
-        F.sum(F.col("qty") * F.col("weight")).alias("units"),
-        F.sum("line_discount").cast("decimal(38,4)").alias("discount"),
+    lines = coupon_lines(tables["bills_item"], tables["coupons"], tables["promos"], first, last)
+    per_receipt = receipts_at_plants(receipt_measures(lines), tables["bills_head"]).select(
+        "plant", "billnum",
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.col("units").cast("bigint").alias("units"),
+        F.col("discount").cast("decimal(38,4)").alias("discount"),
     )
     storage.replace_part(spark, per_receipt, f"{state_root}/receipts", key)
-    matched = coupons_on_lines(lines.where(F.col("coupon_rows") > 0), tables["coupons"])
+    matched = matched_coupon_numbers(tables["bills_item"], tables["bills_head"], tables["coupons"],
+                                     first, last)
     storage.replace_part(spark, matched, f"{state_root}/coupons", key)
     foot = traffic_totals(tables["traffic"], first, last).select(
         "plant", F.col("total_traffic").cast("bigint"))

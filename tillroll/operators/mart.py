@@ -13,7 +13,10 @@ Grain of each frame:
 * ``receipt_plants`` one row per (billnum, trimmed plant), with ``head_copies``.
 * ``coupon_terms`` one row per (bill, material), with the joined coupon x promo row
   count and the discount sums of those rows.
-* ``plant_lines``  one row per in-range line and plant of its receipt.
+* ``coupon_lines`` one row per in-range line, with the rows and discount its
+  coupons add.
+* ``receipt_measures`` one row per receipt; ``receipts_at_plants`` one per
+  receipt and store code, times header copies.
 """
 
 from __future__ import annotations
@@ -106,54 +109,63 @@ def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
 
 def plant_lines(bills_item: DataFrame, bills_head: DataFrame,
                 start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """In-range lines joined to the store codes of their receipt headers.
-
-    Both sides are hash-partitioned on billnum once; later grouping by receipt
-    and joining on (billnum, material) reuse that partitioning.
-    """
+    """In-range lines joined to the store codes of their receipt headers."""
     return lines_in_range(bills_item, start, end).join(receipt_plants(bills_head), "billnum")
 
 
-def mart_lines(bills_item: DataFrame, bills_head: DataFrame, coupons: DataFrame,
-               promos: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Each in-range line and plant with the weight and discount its joined rows add.
+def coupon_lines(bills_item: DataFrame, coupons: DataFrame, promos: DataFrame,
+                 start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """In-range lines with what their coupon x promotion rows add.
 
-    ``weight`` is the number of joined rows the line stands for (header copies x
-    coupon rows), ``line_discount`` the discount those rows add, NULL when none of
-    them has a non-NULL term.
+    ``rows`` is the number of joined rows the line stands for (1 without a
+    coupon), ``line_discount`` the discount they add by the mart's rule, NULL
+    when none of them has a non-NULL term.  Lines and coupon terms meet on
+    (billnum, material): the only shuffle of line-level data, and one that
+    spreads both a hot product and a hot receipt.
     """
     terms = coupon_terms(coupons, promos).withColumnRenamed("bill", "billnum")
-    joined = plant_lines(bills_item, bills_head, start, end).join(
-        terms, ["billnum", "material"], "left")
-    rows = F.coalesce(F.col("coupon_rows"), F.lit(1))
+    joined = lines_in_range(bills_item, start, end).join(terms, ["billnum", "material"], "left")
     has_term = (F.col("amount_terms") > 0) | ((F.col("percent_terms") > 0) & F.col("gross").isNotNull())
     discount = F.when(
         has_term,
-        F.col("head_copies") * (
-            F.coalesce(F.col("amount").cast("decimal(38,4)"), F.lit(0))
-            + F.coalesce(F.col("hundreds") * F.col("gross"), F.lit(0))
-        ),
+        F.coalesce(F.col("amount").cast("decimal(38,4)"), F.lit(0))
+        + F.coalesce(F.col("hundreds") * F.col("gross"), F.lit(0)),
     )
     return joined.select(
-        "plant", "billnum", "material", "calday",
-        (F.col("head_copies") * rows).alias("weight"),
-        "gross", "qty",
+        "billnum", "material", "calday", "gross", "qty",
+        F.coalesce(F.col("coupon_rows"), F.lit(1)).alias("rows"),
         discount.alias("line_discount"),
-        F.coalesce(F.col("coupon_rows"), F.lit(0)).alias("coupon_rows"),
     )
 
 
-def coupons_on_lines(lines: DataFrame, coupons: DataFrame,
-                     group: tuple[str, ...] = ("plant",)) -> DataFrame:
-    """Distinct (*group, coupon_num) of coupon rows that join a line of ``lines``.
+def receipt_measures(lines: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """Per (*group, billnum): revenue, units and discount of the joined rows.
 
-    ``lines`` carries the group columns, billnum and material of in-range lines
-    that have coupons; the result feeds the distinct coupon count per group.
+    Aggregated map-side before the shuffle on billnum, so what moves is
+    receipt-level and a receipt with very many lines still ends as a few
+    partial rows.
     """
-    keys = lines.select(*group, "billnum", "material").distinct()
-    cp = (coupons.select(F.col("bill").alias("billnum"), "material", "coupon_num")
-          .where(F.col("coupon_num").isNotNull()))
-    return keys.join(cp, ["billnum", "material"]).select(*group, "coupon_num").distinct()
+    return lines.groupBy(*group, "billnum").agg(
+        F.sum(F.col("gross") * F.col("rows")).alias("revenue"),
+        F.sum(F.col("qty") * F.col("rows")).alias("units"),
+        F.sum("line_discount").alias("discount"),
+    )
+
+
+def receipts_at_plants(receipts: DataFrame, bills_head: DataFrame,
+                       group: tuple[str, ...] = ()) -> DataFrame:
+    """Receipt measures per store code of the receipt, times its header copies.
+
+    Header copies multiply every line of a receipt alike, so they factor out of
+    the receipt's sums.
+    """
+    hc = F.col("head_copies")
+    return receipts.join(receipt_plants(bills_head), "billnum").select(
+        *group, "plant", "billnum",
+        (F.col("revenue") * hc).alias("revenue"),
+        (F.col("units") * hc).alias("units"),
+        (F.col("discount") * hc).alias("discount"),
+    )
 
 
 def matched_coupon_numbers(bills_item: DataFrame, bills_head: DataFrame, coupons: DataFrame,
