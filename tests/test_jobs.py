@@ -84,6 +84,7 @@ def test_audit_log_rules(spark, scratch_dir):
     assert audit.read_log(spark, log_dir).count() == 2
     audit.append_log(spark, msgs, log_dir)
     assert sorted(r["log_id"] for r in audit.read_log(spark, log_dir).collect()) == [1, 2, 3, 4]
+    assert set(audit.constraint_violations(audit.read_log(spark, log_dir)).values()) == {0}
 
 
 def test_build_and_publish(spark, scratch_dir):

@@ -72,6 +72,18 @@ def append_log(spark: SparkSession, messages: DataFrame, log_dir: str,
     return written
 
 
+def constraint_violations(log: DataFrame) -> dict[str, int]:
+    """Rows breaking the log's constraints: a NULL in a required column, or an
+    id used more than once.  One aggregation pass plus one grouped count."""
+    required = ("log_id", "log_timestamp", "log_type", "log_msg")
+    nulls = log.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in required]).first()
+    repeated = (log.where(F.col("log_id").isNotNull()).groupBy("log_id").count()
+                .where(F.col("count") > 1).count())
+    out = {f"null_{c}": int(nulls[c]) for c in required}
+    out["repeated_ids"] = int(repeated)
+    return out
+
+
 def log_message(spark: SparkSession, log_dir: str, log_type: str, message: str | None,
                 location: str | None) -> None:
     """Append a single message."""

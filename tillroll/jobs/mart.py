@@ -50,7 +50,8 @@ def build_report(spark: SparkSession, tables: dict[str, DataFrame], start: str |
     """
     name = report_name(start, end)
     log_message(spark, log_dir, "INFO", "Start f_load_mart", LOG_LOCATION)
-    report = store_report(tables, start, end)
+    report = store_report(tables, start, end).orderBy(
+        F.asc_nulls_last("plant"), F.asc_nulls_last("plant_txt"))
     rows = storage.replace_whole(spark, report, f"{reports_root}/{name}")
     log_message(spark, log_dir, "INFO", f"{rows} rows inserted", LOG_LOCATION)
     log_message(spark, log_dir, "INFO", "End f_load_mart", LOG_LOCATION)
