@@ -36,21 +36,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 _SMALL: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit`` rows; counted once per frame.
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (default BROADCAST_ROW_LIMIT);
+    counted once per frame and limit.
 
     The count stops after ``limit + 1`` rows, and for a stored lookup it is
     answered from Parquet footers.
     """
-    known = _SMALL.get(df)
-    if known is None:
-        known = df.limit(limit + 1).count() <= limit
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
+    known = _SMALL.get(df, {})
+    if limit not in known:
+        known[limit] = df.limit(limit + 1).count() <= limit
         _SMALL[df] = known
-    return known
+    return known[limit]
 
 
 def bounded_broadcast(df: DataFrame, within: DataFrame | None = None,
-                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      limit: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven to be small.
 
     ``within`` names a frame that ``df`` is derived from and is no larger than
