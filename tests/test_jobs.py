@@ -103,7 +103,7 @@ def test_build_and_publish(spark, scratch_dir):
     assert rows == 0 and empty.count() == 0 and empty.columns == schemas.REPORT_COLUMNS
     serving = f"{scratch_dir}/serving"
     n = mart.publish_report(spark, store_report(tables), serving)
-    stored = spark.read.parquet(f"{serving}/part=all")
+    stored = mart.storage.read_current(spark, serving, mart.SERVING)
     assert stored.count() == n
     assert dict(stored.dtypes)["revenue"] == "double"
     plants = [r["plant"] for r in stored.collect()]

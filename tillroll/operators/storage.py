@@ -10,9 +10,13 @@ place, and a rerun simply commits identical new versions.
 
 Layout under the table folder::
 
-    part=<key>/v=<n>/     Parquet files of one version of one part
+    v=<n>/part=<key>/     Parquet files of one part in version n
     _commits/             Parquet commit log: part, version, rows
 
+A version holding several parts (the months a date range touches) is written
+by one job partitioned by part, with each part's row count observed during
+that write.
+
 One writer per table at a time is assumed (the jobs run in sequence).
 """
 
@@ -55,9 +59,13 @@ def next_version(spark: SparkSession, table_dir: str) -> int:
     return 1 + max((v for v, _ in parts.values()), default=0)
 
 
+def part_path(table_dir: str, version: int, part: str) -> str:
+    return f"{table_dir}/v={version}/part={part}"
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The table as of its last commit; empty with ``schema`` if never written."""
-    paths = [f"{table_dir}/part={p}/v={v}" for p, (v, rows) in sorted(current_parts(spark, table_dir).items())
+    paths = [part_path(table_dir, v, p) for p, (v, rows) in sorted(current_parts(spark, table_dir).items())
              if rows > 0]
     if not paths:
         return spark.createDataFrame([], schema)
@@ -83,7 +91,7 @@ def commit(spark: SparkSession, table_dir: str, entries: list[tuple[str, int, in
 def replace_whole(spark: SparkSession, df: DataFrame, table_dir: str) -> int:
     """Replace the entire table with ``df``; returns the rows now stored."""
     version = next_version(spark, table_dir)
-    rows = write_version(df, f"{table_dir}/part={WHOLE}/v={version}")
+    rows = write_version(df, part_path(table_dir, version, WHOLE))
     commit(spark, table_dir, [(WHOLE, version, rows)])
     return rows
 
@@ -100,14 +108,28 @@ def months_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return out
 
 
+def write_parts(df: DataFrame, table_dir: str, version: int, part_col: str,
+                parts: list[str]) -> dict[str, int]:
+    """Write the rows of ``df`` into version ``version``, one folder per value of
+    ``part_col``, in one job; returns the rows of each part in ``parts``."""
+    from pyspark.sql import Observation
+
+    seen = Observation()
+    counts = [F.count(F.when(F.col(part_col) == p, F.lit(1))).alias(f"p{i}") for i, p in enumerate(parts)]
+    (df.observe(seen, *counts).write.mode("overwrite").partitionBy(part_col)
+     .option("compression", "zstd").parquet(f"{table_dir}/v={version}"))
+    got = seen.get
+    return {p: int(got[f"p{i}"]) for i, p in enumerate(parts)}
+
+
 def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_col: str,
                    start: dt.date, end: dt.date, schema: T.StructType) -> dict[str, int]:
     """Replace the rows dated in [start, end] with ``source``'s rows of that range.
 
-    Each month touched by the range gets a new version holding its stored rows
-    outside the range plus the source rows inside it; all those versions are
-    committed together.  Other months are not rewritten.  Returns rows per
-    replaced month.
+    Each month touched by the range gets a new part holding its stored rows
+    outside the range plus the source rows inside it.  All of them are written
+    by one job (the source is scanned once) and committed together; other
+    months are not rewritten.  Returns rows per replaced month.
     """
     if start > end:
         return {}
@@ -115,17 +137,15 @@ def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_
     version = next_version(spark, table_dir)
     d = F.col(date_col)
     in_range = (d >= F.lit(start)) & (d <= F.lit(end))
-    fresh = source.where(in_range).select(*schema.names)
-    entries = []
-    for month in months_between(start, end):
-        key = month_key(month)
-        month_end = (month + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
-        new_rows = fresh.where((d >= F.lit(month)) & (d <= F.lit(month_end)))
-        if key in current and current[key][1] > 0:
-            old = spark.read.schema(schema).parquet(f"{table_dir}/part={key}/v={current[key][0]}")
-            new_rows = old.where(~in_range).unionByName(new_rows)
-        rows = write_version(new_rows, f"{table_dir}/part={key}/v={version}")
-        entries.append((key, version, rows))
+    keys = [month_key(m) for m in months_between(start, end)]
+    month_of = F.date_format(F.trunc(d, "month"), "yyyy-MM-dd")
+    rows = source.where(in_range).select(*schema.names)
+    old_paths = [part_path(table_dir, current[k][0], k) for k in keys if k in current and current[k][1] > 0]
+    if old_paths:
+        kept = spark.read.schema(schema).parquet(*old_paths).where(~in_range)
+        rows = kept.unionByName(rows)
+    counts = write_parts(rows.withColumn("part", month_of), table_dir, version, "part", keys)
+    entries = [(k, version, counts[k]) for k in keys]
     commit(spark, table_dir, entries)
     return {k: r for k, _, r in entries}
 
@@ -133,7 +153,7 @@ def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_
 def replace_part(spark: SparkSession, df: DataFrame, table_dir: str, part: str) -> int:
     """Replace one part (for example one month) of a table; returns its rows."""
     version = next_version(spark, table_dir)
-    rows = write_version(df, f"{table_dir}/part={part}/v={version}")
+    rows = write_version(df, part_path(table_dir, version, part))
     commit(spark, table_dir, [(part, version, rows)])
     return rows
 
@@ -141,7 +161,7 @@ def replace_part(spark: SparkSession, df: DataFrame, table_dir: str, part: str)
 def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType,
                keep=lambda part: True) -> DataFrame:
     """The newest committed version of the parts whose key ``keep`` accepts."""
-    paths = [f"{table_dir}/part={p}/v={v}" for p, (v, rows) in sorted(current_parts(spark, table_dir).items())
+    paths = [part_path(table_dir, v, p) for p, (v, rows) in sorted(current_parts(spark, table_dir).items())
              if rows > 0 and keep(p)]
     if not paths:
         return spark.createDataFrame([], schema)
