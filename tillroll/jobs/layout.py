@@ -27,7 +27,7 @@ def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
     file.  Two tables bucketed alike on the key join without a shuffle.
     """
     (df.repartition(buckets, key)
-     .write.mode("overwrite")
+     .write.mode("errorifexists")
      .format("parquet")
      .option("compression", "zstd")
      .option("path", path)
@@ -54,7 +54,7 @@ def dedup_facts(spark: SparkSession, tables: dict[str, DataFrame], root: str) ->
     for name in ("bills_head", "bills_item"):
         df = tables[name]
         path = f"{root}/{name}"
-        df.dropDuplicates().write.mode("overwrite").option("compression", "zstd").parquet(path)
+        df.dropDuplicates().write.mode("errorifexists").option("compression", "zstd").parquet(path)
         removed[name] = df.count() - spark.read.parquet(path).count()
     return removed
 
@@ -62,10 +62,10 @@ def dedup_facts(spark: SparkSession, tables: dict[str, DataFrame], root: str) ->
 def write_split(tagged: DataFrame, quarantine_path: str, clean_path: str | None = None) -> None:
     """Store rows with a ``reason`` in the quarantine table and, when asked, the
     passing rows (without the reason) in the clean table."""
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite") \
+    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists") \
         .option("compression", "zstd").parquet(quarantine_path)
     if clean_path:
-        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite") \
+        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists") \
             .option("compression", "zstd").parquet(clean_path)
 
 
@@ -89,7 +89,7 @@ def run_unmatched_coupons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine coupons that cannot apply; return the quarantine table."""
     path = f"{run_folder(spark, 'unmatched_coupons')}/quarantine"
     promotions.unmatched_coupons(read_retail(spark, source_dir)) \
-        .write.mode("overwrite").option("compression", "zstd").parquet(path)
+        .write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -97,7 +97,7 @@ def run_footfall_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine impossible or conflicting readings; return the quarantine table."""
     path = f"{run_folder(spark, 'footfall_anomalies')}/quarantine"
     footfall.footfall_anomalies(read_retail(spark, source_dir)) \
-        .write.mode("overwrite").option("compression", "zstd").parquet(path)
+        .write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -114,6 +114,6 @@ def run_receipt_lines_enriched(spark: SparkSession, source_dir: str) -> DataFram
     path = f"{run_folder(spark, 'receipt_lines_enriched')}/lines"
     enriched = promotions.receipt_lines_enriched(read_retail(spark, source_dir))
     (enriched.withColumn("line_month", promotions.line_month(enriched))
-     .write.mode("overwrite").option("compression", "zstd")
+     .write.mode("errorifexists").option("compression", "zstd")
      .partitionBy("line_month").parquet(path))
     return spark.read.parquet(path).drop("line_month").select(*enriched.columns)

@@ -10,8 +10,11 @@ place, and a rerun simply commits identical new versions.
 
 Layout under the table folder::
 
-    v=<n>/part=<key>/     Parquet files of one part in version n
-    _commits/             Parquet commit log: part, version, rows
+    v=<n>-<token>/part=<key>/   Parquet files of one part in version n
+    _commits/                   Parquet commit log: part, version, token, rows
+
+Each write attempt uses a fresh token, so nothing is ever overwritten or
+deleted: a folder left by an interrupted attempt is simply never committed.
 
 A version holding several parts (the months a date range touches) is written
 by one job partitioned by part, with each part's row count observed during
@@ -23,6 +26,7 @@ One writer per table at a time is assumed (the jobs run in sequence).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +36,7 @@ WHOLE = "all"
 COMMIT_SCHEMA = T.StructType([
     T.StructField("part", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
+    T.StructField("token", T.StringType(), False),
     T.StructField("rows", T.LongType(), False),
     T.StructField("committed_at", T.TimestampType(), True),
 ])
@@ -41,7 +46,8 @@ def _commits(spark: SparkSession, table_dir: str) -> list:
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits")
         # The log holds a few rows per load, never table data.
-        return log.groupBy("part").agg(F.max_by("version", "version").alias("version"),
+        return log.groupBy("part").agg(F.max("version").alias("version"),
+                                       F.max_by("token", "version").alias("token"),
                                        F.max_by("rows", "version").alias("rows")).collect()
     except Exception as err:  # an absent log means an empty table
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -49,18 +55,33 @@ def _commits(spark: SparkSession, table_dir: str) -> list:
         raise
 
 
-def current_parts(spark: SparkSession, table_dir: str) -> dict[str, tuple[int, int]]:
-    """Newest committed (version, rows) of each part."""
-    return {r["part"]: (r["version"], r["rows"]) for r in _commits(spark, table_dir)}
+def current_parts(spark: SparkSession, table_dir: str) -> dict[str, tuple[str, int]]:
+    """Newest committed (folder, rows) of each part, the folder being the
+    version's ``<n>-<token>``."""
+    return {r["part"]: (f"{r['version']}-{r['token']}", r["rows"]) for r in _commits(spark, table_dir)}
+
+
+def _version_number(folder: str) -> int:
+    return int(folder.split("-", 1)[0])
+
+
+def new_token() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 def next_version(spark: SparkSession, table_dir: str) -> int:
     parts = current_parts(spark, table_dir)
-    return 1 + max((v for v, _ in parts.values()), default=0)
+    return 1 + max((_version_number(v) for v, _ in parts.values()), default=0)
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> int:
+    """The highest committed version number, 0 for a new table."""
+    return next_version(spark, table_dir) - 1
 
 
-def part_path(table_dir: str, version: int, part: str) -> str:
-    return f"{table_dir}/v={version}/part={part}"
+def part_path(table_dir: str, folder: str, part: str) -> str:
+    """Folder of one part of one version (``folder`` is ``<n>-<token>``)."""
+    return f"{table_dir}/v={folder}/part={part}"
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
@@ -77,22 +98,27 @@ def write_version(df: DataFrame, path: str) -> int:
     from pyspark.sql import Observation
 
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
         .option("compression", "zstd").parquet(path)
     return int(seen.get["rows"])
 
 
-def commit(spark: SparkSession, table_dir: str, entries: list[tuple[str, int, int]]) -> None:
+def commit(spark: SparkSession, table_dir: str, entries: list[tuple[str, str, int]]) -> None:
+    """Make parts visible: one appended file of (part, version folder, rows)."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame([(p, v, r, now) for p, v, r in entries], COMMIT_SCHEMA)
+    rows = []
+    for part, folder, count in entries:
+        number, token = folder.split("-", 1)
+        rows.append((part, int(number), token, count, now))
+    log = spark.createDataFrame(rows, COMMIT_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{table_dir}/_commits")
 
 
 def replace_whole(spark: SparkSession, df: DataFrame, table_dir: str) -> int:
     """Replace the entire table with ``df``; returns the rows now stored."""
-    version = next_version(spark, table_dir)
-    rows = write_version(df, part_path(table_dir, version, WHOLE))
-    commit(spark, table_dir, [(WHOLE, version, rows)])
+    folder = f"{next_version(spark, table_dir)}-{new_token()}"
+    rows = write_version(df, part_path(table_dir, folder, WHOLE))
+    commit(spark, table_dir, [(WHOLE, folder, rows)])
     return rows
 
 
@@ -108,16 +134,16 @@ def months_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return out
 
 
-def write_parts(df: DataFrame, table_dir: str, version: int, part_col: str,
+def write_parts(df: DataFrame, table_dir: str, folder: str, part_col: str,
                 parts: list[str]) -> dict[str, int]:
-    """Write the rows of ``df`` into version ``version``, one folder per value of
-    ``part_col``, in one job; returns the rows of each part in ``parts``."""
+    """Write the rows of ``df`` into version folder ``folder``, one subfolder per
+    value of ``part_col``, in one job; returns the rows of each part in ``parts``."""
     from pyspark.sql import Observation
 
     seen = Observation()
     counts = [F.count(F.when(F.col(part_col) == p, F.lit(1))).alias(f"p{i}") for i, p in enumerate(parts)]
-    (df.observe(seen, *counts).write.mode("overwrite").partitionBy(part_col)
-     .option("compression", "zstd").parquet(f"{table_dir}/v={version}"))
+    (df.observe(seen, *counts).write.mode("errorifexists").partitionBy(part_col)
+     .option("compression", "zstd").parquet(f"{table_dir}/v={folder}"))
     got = seen.get
     return {p: int(got[f"p{i}"]) for i, p in enumerate(parts)}
 
@@ -134,7 +160,7 @@ def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_
     if start > end:
         return {}
     current = current_parts(spark, table_dir)
-    version = next_version(spark, table_dir)
+    folder = f"{next_version(spark, table_dir)}-{new_token()}"
     d = F.col(date_col)
     in_range = (d >= F.lit(start)) & (d <= F.lit(end))
     keys = [month_key(m) for m in months_between(start, end)]
@@ -144,17 +170,17 @@ def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_
     if old_paths:
         kept = spark.read.schema(schema).parquet(*old_paths).where(~in_range)
         rows = kept.unionByName(rows)
-    counts = write_parts(rows.withColumn("part", month_of), table_dir, version, "part", keys)
-    entries = [(k, version, counts[k]) for k in keys]
+    counts = write_parts(rows.withColumn("part", month_of), table_dir, folder, "part", keys)
+    entries = [(k, folder, counts[k]) for k in keys]
     commit(spark, table_dir, entries)
     return {k: r for k, _, r in entries}
 
 
 def replace_part(spark: SparkSession, df: DataFrame, table_dir: str, part: str) -> int:
     """Replace one part (for example one month) of a table; returns its rows."""
-    version = next_version(spark, table_dir)
-    rows = write_version(df, part_path(table_dir, version, part))
-    commit(spark, table_dir, [(part, version, rows)])
+    folder = f"{next_version(spark, table_dir)}-{new_token()}"
+    rows = write_version(df, part_path(table_dir, folder, part))
+    commit(spark, table_dir, [(part, folder, rows)])
     return rows
 
 
