@@ -3,8 +3,8 @@ restart-safe replacement of a date range, and a preview of a source.
 
 * ``load_full`` replaces a lookup with its source, atomically (a new version is
   committed only after it is completely written).
-* ``load_range`` appends the source rows of a date range, as the remote loader
-  does: running it twice stores those rows twice.
+* ``load_range`` appends the source rows of a date range and nothing else:
+  running it twice stores those rows twice.
 * ``replace_range`` replaces the stored rows of a date range month by month, so
   reruns never duplicate and other months are not rewritten.
 """
@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.functions.dates import parse_run_date

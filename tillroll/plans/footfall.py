@@ -6,13 +6,11 @@ Store codes are compared and reported without trailing blanks; case matters.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import rtrim_blanks
-from tillroll.operators.mart import store_plants, traffic_totals
+from tillroll.operators.mart import store_plants
 from tillroll.sources.tables import bounded_broadcast, read_retail
 
 # Opening hours covered by the counters (first and last hour of a slot).

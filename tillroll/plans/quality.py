@@ -7,7 +7,6 @@ failing rows with a ``reason`` so that a job can store them apart.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.dates import month_start, parse_run_date
 from tillroll.functions.text import row_text, rtrim_blanks
-from tillroll.operators.mart import store_plants, store_names
+from tillroll.operators.mart import store_plants
 from tillroll.plans.report import DEFAULT_END, DEFAULT_START
 from tillroll.sources.tables import bounded_broadcast, read_retail
 
