@@ -95,27 +95,37 @@ def report_windows(bills_head: DataFrame, origin: dt.date = REPORT_ORIGIN) -> Da
                        to_compact(start).alias("start_text"), to_compact(end).alias("end_text"))
 
 
-def refresh(spark: SparkSession, source_dir: str, store_root: str, run_date: str | dt.date,
-            origin: dt.date = REPORT_ORIGIN) -> tuple[str, int]:
+def refresh_from(spark: SparkSession, sources: dict[str, DataFrame], store_root: str,
+                 run_date: str | dt.date, origin: dt.date = REPORT_ORIGIN) -> tuple[str, int]:
     """One monthly run for the calendar month of ``run_date``.
 
-    Lookups are reloaded in full; the month's facts replace whatever was stored
-    for that month; the report covers ``origin`` to the month's end over the
-    stored tables.  Every step replaces rather than appends, so a rerun, or a
-    rerun after a stop at any step, leaves the same tables.
+    ``sources`` holds a DataFrame per table: lookups read from delimited files
+    (``sources.files.read_delimited``) and facts from a remote database
+    (``sources.files.read_jdbc``) work as well as Parquet.  Lookups are
+    reloaded in full; the month's facts replace whatever was stored for that
+    month (the month filter reaches the source scan); the report covers
+    ``origin`` to the month's end over the stored tables.  Every step replaces
+    rather than appends, so a rerun, or a rerun after a stop at any step, leaves
+    the same tables.
     """
     run = parse_run_date(run_date)
     first, last = run.replace(day=1), last_day_of_month(run)
     for table in schemas.LOOKUPS:
-        load_full(spark, read_table(spark, source_dir, table), f"{store_root}/{table}", table)
+        load_full(spark, sources[table], f"{store_root}/{table}", table)
     for table, date_col in schemas.FACT_DATE_COLUMNS.items():
         schema = schemas.TABLES[table]
-        storage.replace_months(spark, conform(read_table(spark, source_dir, table), schema, table),
+        storage.replace_months(spark, conform(sources[table], schema, table),
                                f"{store_root}/{table}", date_col, first, last, schema)
     stored = {t: read_stored(spark, f"{store_root}/{t}", t) for t in schemas.TABLES}
     return build_report(spark, stored, origin, last, f"{store_root}/reports", f"{store_root}/logs")
 
 
+def refresh(spark: SparkSession, source_dir: str, store_root: str, run_date: str | dt.date,
+            origin: dt.date = REPORT_ORIGIN) -> tuple[str, int]:
+    """``refresh_from`` with every source read from the tables under ``source_dir``."""
+    return refresh_from(spark, read_retail(spark, source_dir), store_root, run_date, origin)
+
+
 PROGRESS = T.StructType([
     T.StructField("month", T.DateType(), False),
     T.StructField("report_table", T.StringType(), False),
@@ -133,15 +143,17 @@ def finished_months(spark: SparkSession, store_root: str) -> set[dt.date]:
         raise
 
 
-def backfill(spark: SparkSession, source_dir: str, store_root: str,
+def backfill(spark: SparkSession, source_dir: str | dict[str, DataFrame], store_root: str,
              months: list[dt.date] = BACKFILL_MONTHS, stop_after: int | None = None) -> list[str]:
     """Run the monthly job for each month in order, skipping finished ones.
 
     A month is recorded as finished only after its report is committed, so a
     stop anywhere resumes at the first unfinished month.  ``stop_after`` ends
-    the run after that many months (to exercise a resume).  Returns the report
-    names of all finished months.
+    the run after that many months (to exercise a resume).  ``source_dir`` is a
+    folder of tables or a dict of source DataFrames.  Returns the report names
+    of all finished months.
     """
+    sources = read_retail(spark, source_dir) if isinstance(source_dir, str) else source_dir
     done = finished_months(spark, store_root)
     ran = 0
     for month in months:
@@ -149,7 +161,7 @@ def backfill(spark: SparkSession, source_dir: str, store_root: str,
             continue
         if stop_after is not None and ran >= stop_after:
             break
-        name, _ = refresh(spark, source_dir, store_root, month)
+        name, _ = refresh_from(spark, sources, store_root, month)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         spark.createDataFrame([(month, name, now)], PROGRESS).coalesce(1) \
             .write.mode("append").parquet(f"{store_root}/_progress")
