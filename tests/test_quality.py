@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, sample_dirs
 from tillroll.plans import footfall, profiling, quality
@@ -39,7 +40,6 @@ def test_query_matches_sql(spark, source, fn, sql):
 def test_skew_of_known_counts(spark):
     """Bucket counts 10, 20, 30, 0 give a coefficient of variation of about 86.07."""
     counts = spark.createDataFrame([(0, 10), (1, 20), (2, 30), (3, 0)], "bucket int, rows long")
-    from pyspark.sql import functions as F
     got = counts.agg((100 * F.stddev_samp("rows") / F.avg("rows")).alias("s")).first()["s"]
     assert got == pytest.approx(86.0663, abs=1e-3)
 
@@ -54,3 +54,28 @@ def test_forecast_shape(spark, source):
     for r in rows:
         per_store.setdefault(r["plant"], set()).add(r["forecast_date"])
     assert all(len(days) == footfall.FORECAST_DAYS for days in per_store.values())
+
+
+def test_forecast_beats_flat_mean_on_held_out_days(spark):
+    """Forecast from readings up to a cutoff; on the next two weeks its mean
+    absolute error is below that of the store's recent flat mean."""
+    import datetime as dt
+    import os
+
+    from tests.conftest import data_dir
+    from tillroll.functions.text import rtrim_blanks
+
+    tables = read_retail(spark, os.path.join(data_dir(), "sf0.01"))
+    cut = dt.date(2021, 5, 31)
+    fc = footfall.footfall_forecast(tables, as_of=cut)
+    valid = tables["traffic"].where(F.col("quantity").between(0, 5000) & F.col("date").isNotNull())
+    daily = valid.groupBy(rtrim_blanks("plant").alias("plant"), F.col("date").alias("forecast_date")) \
+        .agg(F.sum("quantity").alias("actual"))
+    flat = daily.where((F.col("forecast_date") <= F.lit(cut))
+                       & (F.col("forecast_date") > F.lit(cut - dt.timedelta(days=56)))) \
+        .groupBy("plant").agg(F.avg("actual").alias("flat"))
+    scored = fc.join(daily, ["plant", "forecast_date"]).join(flat, "plant")
+    r = scored.agg(F.avg(F.abs(F.col("forecast_visitors") - F.col("actual"))).alias("fc"),
+                   F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat"),
+                   F.count(F.lit(1)).alias("n")).first()
+    assert r["n"] > 0 and r["fc"] < r["flat"]

@@ -20,7 +20,7 @@ LAST_HOUR = 22
 # report 9999).
 MAX_PLAUSIBLE_READING = 5000
 FORECAST_DAYS = 14
-FORECAST_WEEKS = 4
+FORECAST_WEEKS = 8
 
 
 def _hour(time_col: str = "time") -> F.Column:
@@ -139,47 +139,40 @@ def daily_conversion(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def footfall_forecast(t: dict[str, DataFrame], horizon_days: int = FORECAST_DAYS,
-                      weeks: int = FORECAST_WEEKS) -> DataFrame:
+                      weeks: int = FORECAST_WEEKS, as_of=None) -> DataFrame:
     """Daily visitors per store for the ``horizon_days`` after its last reading.
 
-    Seasonal mean by day of week: the forecast for a day is the mean of the same
-    weekday's daily totals over the store's last ``weeks`` weeks of readings,
-    scaled by the ratio of the last ``weeks`` weeks' mean to the ``weeks`` before
-    them (a damped level trend, capped to [0.5, 2]).  Impossible readings (NULL,
-    negative, above the plausible maximum) are left out.  Every step is a
-    grouping or a per-store window over daily totals, so the job scales with
-    stores x days, not with readings.
+    Seasonal median: the forecast for a day is the median of the same weekday's
+    daily totals over the store's last ``weeks`` weeks of readings.  The median
+    keeps the few days with several times the usual volume from pulling the
+    forecast up.  Impossible readings (NULL, negative, above the plausible
+    maximum) are left out.  With ``as_of`` only readings up to that day are used,
+    to measure the forecast on later days.  Every step is a grouping or a
+    per-store window over daily totals, with approximate medians merged across
+    partitions, so the job scales with stores x days, not with readings.
     """
+    traffic = t["traffic"] if as_of is None else t["traffic"].where(F.col("date") <= F.lit(as_of))
     valid = (
-        t["traffic"].where(F.col("date").isNotNull() & F.col("quantity").between(0, MAX_PLAUSIBLE_READING))
+        traffic.where(F.col("date").isNotNull() & F.col("quantity").between(0, MAX_PLAUSIBLE_READING))
         .select(rtrim_blanks("plant").alias("plant"), "date", "quantity")
         .where(F.col("plant").isNotNull())
     )
     daily = valid.groupBy("plant", "date").agg(F.sum("quantity").alias("visitors"))
-    last = Window.partitionBy("plant")
-    daily = daily.withColumn("last_date", F.max("date").over(last))
-    age = F.datediff("last_date", "date")
-    recent = daily.where(age < 7 * weeks)
-    earlier = daily.where((age >= 7 * weeks) & (age < 14 * weeks))
+    daily = daily.withColumn("last_date", F.max("date").over(Window.partitionBy("plant")))
+    recent = daily.where(F.datediff("last_date", "date") < 7 * weeks)
     weekday = (F.dayofweek("date") + 5) % 7 + 1
     profile = recent.groupBy("plant", weekday.alias("weekday")).agg(
-        F.avg("visitors").alias("weekday_mean"), F.count(F.lit(1)).alias("basis_days"))
-    level_recent = recent.groupBy("plant").agg(
-        F.avg("visitors").alias("recent_mean"), F.max("last_date").alias("last_date"))
-    level_earlier = earlier.groupBy("plant").agg(F.avg("visitors").alias("earlier_mean"))
-    trend = F.least(F.greatest(
-        F.coalesce(F.try_divide(F.col("recent_mean"), F.col("earlier_mean")), F.lit(1.0)),
-        F.lit(0.5)), F.lit(2.0))
-    stores = level_recent.join(level_earlier, "plant", "left").select(
-        "plant", "last_date", trend.alias("trend"))
+        F.percentile_approx("visitors", 0.5).alias("weekday_median"),
+        F.count(F.lit(1)).alias("basis_days"))
+    stores = recent.groupBy("plant").agg(F.max("last_date").alias("last_date"))
     horizon = stores.select(
-        "plant", "trend",
+        "plant",
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days)))
         .alias("forecast_date"),
     ).withColumn("weekday", ((F.dayofweek("forecast_date") + 5) % 7 + 1))
     return horizon.join(profile, ["plant", "weekday"], "left").select(
         "plant", "forecast_date", F.col("weekday").cast("int").alias("weekday"),
-        (F.col("weekday_mean") * F.sqrt(F.col("trend"))).alias("forecast_visitors"),
+        F.col("weekday_median").cast("double").alias("forecast_visitors"),
         F.coalesce(F.col("basis_days"), F.lit(0)).cast("bigint").alias("basis_days"),
     )
 
