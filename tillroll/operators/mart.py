@@ -86,13 +86,22 @@ def coupon_promo_rows(coupons: DataFrame, promos: DataFrame) -> DataFrame:
     return cp.join(bounded_broadcast(promo_rows(promos), within=promos), "promo_key", "left")
 
 
-def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
+def percent_factor(discount: Column, exact: bool = False) -> Column:
+    """What a percentage promotion multiplies the gross value by: ``discount div
+    100`` by the mart's rule, or ``discount x 0.01`` when ``exact``."""
+    if exact:
+        return discount.cast("decimal(10,0)") * F.lit(0.01).cast("decimal(3,2)")
+    return whole_hundreds(discount)
+
+
+def coupon_terms(coupons: DataFrame, promos: DataFrame, exact_percent: bool = False) -> DataFrame:
     """Per (bill, material): how many coupon x promotion rows join a line, and
-    what they add to the discount by the mart's rule.
+    what they add to the discount.
 
-    ``amount`` sums fixed amounts (type 1); ``hundreds`` sums ``discount div 100``
-    of every other matched promotion, to be multiplied by the line's gross value.
-    The ``*_terms`` counts say whether any non-NULL term exists, because a sum of
+    ``amount`` sums fixed amounts (type 1); ``factor`` sums the percentage
+    factors of every other matched promotion (``discount div 100``, or the exact
+    ``discount x 0.01``), to be multiplied by the line's gross value.  The
+    ``*_terms`` counts say whether any non-NULL term exists, because a sum of
     only NULL terms is NULL.
     """
     rows = coupon_promo_rows(coupons, promos)
@@ -102,7 +111,7 @@ def coupon_terms(coupons: DataFrame, promos: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("coupon_rows"),
         F.sum(F.when(is_amount, F.col("discount"))).alias("amount"),
         F.count(F.when(is_amount, F.col("discount"))).alias("amount_terms"),
-        F.sum(F.when(is_percent, whole_hundreds(F.col("discount")))).alias("hundreds"),
+        F.sum(F.when(is_percent, percent_factor(F.col("discount"), exact_percent))).alias("factor"),
         F.count(F.when(is_percent, F.col("discount"))).alias("percent_terms"),
     )
 
@@ -114,7 +123,8 @@ def plant_lines(bills_item: DataFrame, bills_head: DataFrame,
 
 
 def coupon_lines(bills_item: DataFrame, coupons: DataFrame, promos: DataFrame,
-                 start: dt.date | None, end: dt.date | None) -> DataFrame:
+                 start: dt.date | None, end: dt.date | None,
+                 exact_percent: bool = False) -> DataFrame:
     """In-range lines with what their coupon x promotion rows add.
 
     ``rows`` is the number of joined rows the line stands for (1 without a
@@ -123,13 +133,13 @@ def coupon_lines(bills_item: DataFrame, coupons: DataFrame, promos: DataFrame,
     (billnum, material): the only shuffle of line-level data, and one that
     spreads both a hot product and a hot receipt.
     """
-    terms = coupon_terms(coupons, promos).withColumnRenamed("bill", "billnum")
+    terms = coupon_terms(coupons, promos, exact_percent).withColumnRenamed("bill", "billnum")
     joined = lines_in_range(bills_item, start, end).join(terms, ["billnum", "material"], "left")
     has_term = (F.col("amount_terms") > 0) | ((F.col("percent_terms") > 0) & F.col("gross").isNotNull())
     discount = F.when(
         has_term,
         F.coalesce(F.col("amount").cast("decimal(38,4)"), F.lit(0))
-        + F.coalesce(F.col("hundreds") * F.col("gross"), F.lit(0)),
+        + F.coalesce(F.col("factor") * F.col("gross"), F.lit(0)),
     )
     return joined.select(
         "billnum", "material", "calday", "gross", "qty",
