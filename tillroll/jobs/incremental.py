@@ -34,7 +34,7 @@ from tillroll.operators.mart import (
     receipts_at_plants,
     traffic_totals,
 )
-from tillroll.plans.report import finish_report
+from tillroll.plans.report import finish_report, store_report_sql
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_retail
 
@@ -111,3 +111,13 @@ def run_store_report_incremental(spark: SparkSession, source_dir: str) -> DataFr
     """Maintain the cumulative report from January to June 2021 month by month."""
     root = run_folder(spark, "store_report_incremental")
     return update(spark, read_retail(spark, source_dir), root, BACKFILL_MONTHS)
+
+
+# Reference SQL (DuckDB): the cumulative report after each month is the report
+# from the origin with footfall of the months folded in.
+STORE_REPORT_INCREMENTAL_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{last_day_of_month(m).isoformat()}' AS report_end, * FROM ("
+    + store_report_sql(BACKFILL_MONTHS[0], last_day_of_month(m), sources={
+        "traffic": f"(SELECT * FROM traffic WHERE date BETWEEN DATE '{BACKFILL_MONTHS[0].isoformat()}' "
+                   f"AND DATE '{last_day_of_month(m).isoformat()}')"})
+    + ")" for m in BACKFILL_MONTHS)

@@ -117,3 +117,8 @@ def run_receipt_lines_enriched(spark: SparkSession, source_dir: str) -> DataFram
      .write.mode("errorifexists").option("compression", "zstd")
      .partitionBy("line_month").parquet(path))
     return spark.read.parquet(path).drop("line_month").select(*enriched.columns)
+
+
+# Reference SQL (DuckDB): the lines as stored by the layout jobs.
+BUCKETED_BILL_LAYOUT_SQL = "SELECT * FROM bills_item"
+DEDUP_FACTS_SQL = "SELECT DISTINCT * FROM bills_item"

@@ -159,3 +159,26 @@ def run_replace_range_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_source_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten rows of the footfall source."""
     return source_preview(read_table(spark, source_dir, "traffic"))
+
+
+# Reference SQL (DuckDB) for the registered runs: the stored tables after the load.
+def _trimmed(table: str) -> str:
+    return ", ".join(f"rtrim({f.name}) AS {f.name}" if f.metadata.get("width") else f.name
+                     for f in schemas.TABLES[table].fields)
+
+
+def _in_window(table: str) -> str:
+    return (f"SELECT {_trimmed(table)} FROM {table} WHERE {schemas.FACT_DATE_COLUMNS[table]} "
+            f"BETWEEN DATE '{DEFAULT_START.isoformat()}' AND DATE '{DEFAULT_END.isoformat()}'")
+
+
+LOAD_FULL_STORES_SQL = f"SELECT {_trimmed('stores')} FROM stores"
+LOAD_FULL_COUPONS_SQL = f"SELECT {_trimmed('coupons')} FROM coupons"
+LOAD_FULL_PROMOS_SQL = f"SELECT {_trimmed('promos')} FROM promos"
+LOAD_FULL_PROMO_TYPES_SQL = f"SELECT {_trimmed('promo_types')} FROM promo_types"
+LOAD_RANGE_TRAFFIC_SQL = _in_window("traffic")
+LOAD_RANGE_BILLS_HEAD_SQL = _in_window("bills_head")
+LOAD_RANGE_BILLS_ITEM_SQL = _in_window("bills_item")
+REPLACE_RANGE_FACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_in_range, count(*) AS rows_total FROM ({_in_window(t)})"
+    for t in schemas.FACT_DATE_COLUMNS)
