@@ -39,3 +39,9 @@ def test_store_report_restated(spark, source):
     mine = ["plant", "plant_txt", "revenue_loaded", "revenue_restated", "bills_loaded",
             "bills_restated", "traffic_loaded", "traffic_restated"]
     assert rows_of(got, mine) == rows_of(merged, cols)
+
+
+@pytest.mark.parametrize("source", sample_dirs())
+def test_store_report_restated_sql(spark, source):
+    got = insights.store_report_restated(read_retail(spark, source))
+    assert_same_rows(got, duck(source).sql(insights.STORE_REPORT_RESTATED_SQL).df())

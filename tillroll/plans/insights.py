@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_start
 from tillroll.functions.text import rtrim_blanks
 from tillroll.operators.mart import store_lines
-from tillroll.plans.report import DEFAULT_END, DEFAULT_START, store_report
+from tillroll.plans.report import DEFAULT_END, DEFAULT_START, store_report, store_report_sql
 from tillroll.sources.tables import bounded_broadcast, read_retail
 
 FACTS = ("bills_head", "bills_item", "coupons", "traffic")
@@ -117,3 +117,16 @@ SELECT *, coalesce(promo_revenue, 0)::DOUBLE
           / NULLIF(coalesce(promo_revenue, 0) + coalesce(other_revenue, 0), 0)::DOUBLE AS promo_share
 FROM g
 """
+
+_DISTINCT = {name: f"(SELECT DISTINCT * FROM {name})" for name in FACTS}
+
+STORE_REPORT_RESTATED_SQL = f"""
+WITH l AS ({store_report_sql()}),
+r AS ({store_report_sql(sources=_DISTINCT)})
+SELECT coalesce(l.plant, r.plant) AS plant, coalesce(l.plant_txt, r.plant_txt) AS plant_txt,
+       l.revenue AS revenue_loaded, r.revenue AS revenue_restated,
+       CAST(coalesce(l.revenue, 0) - coalesce(r.revenue, 0) AS DECIMAL(38,2)) AS revenue_from_repeats,
+       l.bills_num AS bills_loaded, r.bills_num AS bills_restated,
+       l.traffic AS traffic_loaded, r.traffic AS traffic_restated
+FROM l FULL JOIN r ON l.plant IS NOT DISTINCT FROM r.plant AND l.plant_txt IS NOT DISTINCT FROM r.plant_txt
+"""
