@@ -84,12 +84,35 @@ def constraint_violations(log: DataFrame) -> dict[str, int]:
     return out
 
 
+def log_messages(spark: SparkSession, log_dir: str,
+                 messages: list[tuple[str, str | None, str | None]]) -> int:
+    """Append a few (type, message, location) messages given by the caller.
+
+    They are validated and normalised here, without a Spark job, and written in
+    one append after the current maximum id.  Returns the rows appended.
+    """
+    rows = []
+    for log_type, message, location in messages:
+        level = log_type.upper() if log_type is not None else None
+        if level not in LEVELS:
+            raise ValueError(f"log level {log_type!r} is not INFO or ERROR")
+        rows.append((level, "empty" if message is None else message,
+                     None if location is None else location.lower(), level == "ERROR"))
+    start = read_log(spark, log_dir).agg(F.max("log_id")).first()[0] or 0
+    batch = spark.createDataFrame(
+        [(start + i + 1, *r) for i, r in enumerate(rows)],
+        "log_id bigint, log_type string, log_msg string, log_location string, is_error boolean")
+    batch.select(
+        "log_id", F.current_timestamp().alias("log_timestamp"), "log_type", "log_msg",
+        "log_location", "is_error", F.current_user().alias("log_user"),
+    ).coalesce(1).write.mode("append").option("compression", "zstd").parquet(log_dir)
+    return len(rows)
+
+
 def log_message(spark: SparkSession, log_dir: str, log_type: str, message: str | None,
                 location: str | None) -> None:
     """Append a single message."""
-    row = spark.createDataFrame([(log_type, message, location)],
-                                "log_type string, log_msg string, log_location string")
-    append_log(spark, row, log_dir)
+    log_messages(spark, log_dir, [(log_type, message, location)])
 
 
 def store_messages(stores: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.functions.dates import last_day_of_month, month_end, parse_run_date, to_compact
-from tillroll.jobs.audit import log_message
+from tillroll.jobs.audit import log_message, log_messages
 from tillroll.jobs.loads import load_full, read_stored
 from tillroll.operators import storage
 from tillroll.operators.conform import conform
@@ -59,8 +59,8 @@ def build_report(spark: SparkSession, tables: dict[str, DataFrame], start: str |
     report = store_report(tables, start, end).orderBy(
         F.asc_nulls_last("plant"), F.asc_nulls_last("plant_txt"))
     rows = storage.replace_whole(spark, report, f"{reports_root}/{name}")
-    log_message(spark, log_dir, "INFO", f"{rows} rows inserted", LOG_LOCATION)
-    log_message(spark, log_dir, "INFO", "End f_load_mart", LOG_LOCATION)
+    log_messages(spark, log_dir, [("INFO", f"{rows} rows inserted", LOG_LOCATION),
+                                  ("INFO", "End f_load_mart", LOG_LOCATION)])
     return name, rows
 
 
@@ -172,8 +172,8 @@ def backfill(spark: SparkSession, source_dir: str | dict[str, DataFrame], store_
         spark.createDataFrame([(month, name, now)], PROGRESS).coalesce(1) \
             .write.mode("append").parquet(f"{store_root}/_progress")
         ran += 1
-    return [report_name(REPORT_ORIGIN, last_day_of_month(m)) for m in months
-            if m in finished_months(spark, store_root)]
+    finished = finished_months(spark, store_root)
+    return [report_name(REPORT_ORIGIN, last_day_of_month(m)) for m in months if m in finished]
 
 
 def backfill_reports(spark: SparkSession, store_root: str,

@@ -69,8 +69,12 @@ def new_token() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def next_version(spark: SparkSession, table_dir: str) -> int:
-    parts = current_parts(spark, table_dir)
+def next_version(spark: SparkSession, table_dir: str,
+                 parts: dict[str, tuple[str, int]] | None = None) -> int:
+    """The version number a new write takes; ``parts`` may pass the commit state
+    already read, to save reading the log again."""
+    if parts is None:
+        parts = current_parts(spark, table_dir)
     return 1 + max((_version_number(v) for v, _ in parts.values()), default=0)
 
 
@@ -160,7 +164,7 @@ def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_
     if start > end:
         return {}
     current = current_parts(spark, table_dir)
-    folder = f"{next_version(spark, table_dir)}-{new_token()}"
+    folder = f"{next_version(spark, table_dir, current)}-{new_token()}"
     d = F.col(date_col)
     in_range = (d >= F.lit(start)) & (d <= F.lit(end))
     keys = [month_key(m) for m in months_between(start, end)]
