@@ -81,6 +81,7 @@ def test_frequent_materials_guarantees(spark, source):
 
 def test_misra_gries_bound_on_skewed_rows(spark):
     """A hot item holding a third of the rows plus a long tail, over several partitions."""
+    # Made-up product ids for the test.
     rows = [(1,)] * 3000 + [(i % 700 + 2,) for i in range(6000)]
     df = spark.createDataFrame(rows, "m long").repartition(6)
     k = 50

@@ -70,6 +70,7 @@ def test_replace_range_is_restart_safe(spark, scratch_dir):
 
 def test_audit_log_rules(spark, scratch_dir):
     log_dir = os.path.join(scratch_dir, "logs")
+    # Made-up log messages for the test.
     msgs = spark.createDataFrame([("info", None, "Mart"), ("Error", "it's", None)],
                                  "log_type string, log_msg string, log_location string")
     assert audit.append_log(spark, msgs, log_dir) == 2
@@ -111,6 +112,7 @@ def test_build_and_publish(spark, scratch_dir):
 
 
 def test_report_windows(spark):
+    # Made-up receipt headers for the test.
     heads = spark.createDataFrame(
         [(1, "M001", dt.date(2021, 1, 31)), (2, "M001", dt.date(2021, 12, 1)),
          (3, "M002", dt.date(2024, 2, 10)), (4, None, None)], schemas.BILLS_HEAD)

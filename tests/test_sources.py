@@ -42,6 +42,7 @@ def test_reject_limit(spark, scratch_dir):
 
 
 def test_conform_trims_and_checks_width(spark):
+    # Made-up receipt headers for the test.
     src = spark.createDataFrame([(1, "M001   ", None)], "x long, y string, z date")
     out = conform(src, schemas.BILLS_HEAD, "bills_head").collect()
     assert out[0]["plant"] == "M001" and out[0]["billnum"] == 1
