@@ -35,19 +35,33 @@ FACT_TABLES = ("bills_head", "bills_item", "traffic", "coupons")
 
 def key_padding_audit(t: dict[str, DataFrame]) -> DataFrame:
     """Per code column: rows, NULLs, trailing blanks, lower-case letters, values
-    too wide after trimming, and distinct trimmed values."""
-    parts = []
+    too wide after trimming, and distinct trimmed values.
+
+    One aggregation per table covers all of its code columns, and ``stack``
+    turns the single result row into one row per column.
+    """
+    metrics = ("rows", "nulls", "padded", "lower_case", "too_wide", "distinct_trimmed")
+    by_table: dict[str, list[tuple[str, int]]] = {}
     for table, column, width in CODE_COLUMNS:
-        c = F.col(column)
-        trimmed = rtrim_blanks(c)
-        parts.append(t[table].agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(c.isNull(), F.lit(1))).alias("nulls"),
-            F.count(F.when(c.endswith(" "), F.lit(1))).alias("padded"),
-            F.count(F.when(c.rlike(r"\p{Ll}"), F.lit(1))).alias("lower_case"),
-            F.count(F.when(F.length(trimmed) > width, F.lit(1))).alias("too_wide"),
-            F.count_distinct(trimmed).alias("distinct_trimmed"),
-        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"))
+        by_table.setdefault(table, []).append((column, width))
+    parts = []
+    for table, columns in by_table.items():
+        aggs = []
+        for column, width in columns:
+            c = F.col(column)
+            trimmed = rtrim_blanks(c)
+            aggs += [
+                F.count(F.lit(1)).alias(f"{column}__rows"),
+                F.count(F.when(c.isNull(), F.lit(1))).alias(f"{column}__nulls"),
+                F.count(F.when(c.endswith(" "), F.lit(1))).alias(f"{column}__padded"),
+                F.count(F.when(c.rlike(r"\p{Ll}"), F.lit(1))).alias(f"{column}__lower_case"),
+                F.count(F.when(F.length(trimmed) > width, F.lit(1))).alias(f"{column}__too_wide"),
+                F.count_distinct(trimmed).alias(f"{column}__distinct_trimmed"),
+            ]
+        entries = ", ".join(
+            f"'{column}', " + ", ".join(f"{column}__{m}" for m in metrics) for column, _ in columns)
+        stacked = F.expr(f"stack({len(columns)}, {entries}) AS (column_name, {', '.join(metrics)})")
+        parts.append(t[table].agg(*aggs).select(F.lit(table).alias("table_name"), stacked))
     return reduce(DataFrame.unionByName, parts)
 
 
