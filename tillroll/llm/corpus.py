@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +66,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         rows = max(1, int(batch.num_rows * limit / max(limit, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def add_up(parts: DataFrame, size: int, tasks: int = 8) -> np.ndarray:
+    """The sum of the arrays of doubles in column ``part``: in a few tasks, then here."""
+    def add(batches):
+        total = np.zeros(size)
+        for batch in batches:
+            for part in batch["part"]:
+                total += np.frombuffer(part.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    sums = parts.repartition(tasks).mapInArrow(add, "part binary")
+    return sum((np.frombuffer(row["part"]) for row in sums.collect()), np.zeros(size))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import fold_of, keep, read_corpus, slices, text_of
+from tillroll.llm.corpus import add_up, fold_of, keep, read_corpus, slices, text_of
 
 FEATURES = 256
 RIDGE = 1e-3
@@ -111,20 +111,12 @@ def _normal_equations(rows: DataFrame, model: QualityModel) -> np.ndarray:
             total += z.T @ np.hstack([z, batch["label"].to_numpy()[:, None]])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-    def add(batches):
-        total = np.zeros(width * (width + 1))
-        for batch in batches:
-            for part in batch["part"]:
-                total += np.frombuffer(part.as_py())
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-    parts = rows.mapInArrow(per_task, "part binary").repartition(16).mapInArrow(add, "part binary")
-    return sum((np.frombuffer(r["part"]) for r in parts.collect()), np.zeros(width * (width + 1))).reshape(width, -1)
+    return add_up(rows.mapInArrow(per_task, "part binary"), width * (width + 1)).reshape(width, -1)
 
 
 def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fit on all labelled rows outside the held-out fold; None when there are none."""
-    labelled = (labels.filter(f"quality IS NOT NULL AND doc_id IS NOT NULL")
+    labelled = (labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL")
                 .select("doc_id", F.col("quality").cast("double").alias("label"))
                 .join(stats, "doc_id").withColumn("fold", fold_of("doc_id", FOLDS)).filter(F.col("fold") != HELD_OUT))
     labelled = keep(labelled, "quality_training")

@@ -158,6 +158,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that score under 0.5."""
+    return docs.filter(toxicity_of(fit_toxicity(docs, labels), F.col("text")) < 0.5)
+
+
 def run_toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of the documents table, learned from its labels."""
     return toxicity_scores(read_corpus(spark, source_dir), read_corpus(spark, source_dir, "labels"))
