@@ -68,7 +68,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, rows)
 
 
-def add_up(parts: DataFrame, size: int, tasks: int = 8) -> np.ndarray:
+def add_up(parts: DataFrame, size: int, tasks: int = 4) -> np.ndarray:
     """The sum of the arrays of doubles in column ``part``: in a few tasks, then here."""
     def add(batches):
         total = np.zeros(size)

@@ -110,14 +110,14 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 bands = iter(_band_keys(signatures(np.concatenate(sets), np.concatenate(weights), owners, len(sets))))
             sets = iter(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], pa.array(keys, pa.binary()),
+                [batch["row"], batch["doc_id"], batch["text_hash"], pa.array(keys, pa.binary()),
                  pa.array([next(bands) if n else None for n in new], pa.list_(pa.int64())),
                  pa.array([np.unique(next(sets).astype(np.uint32)).tobytes() if n else None for n in new], pa.binary())],
-                ["row", "doc_id", "text", "bands", "set"])
+                ["row", "doc_id", "text_hash", "text", "bands", "set"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       text_of().cast("binary").alias("text"))
-    return keep(rows.mapInArrow(sketch, "row long, doc_id long, text binary, bands array<long>, set binary"), "near_dedup")
+                       F.xxhash64(text_of()).alias("text_hash"), text_of().cast("binary").alias("text"))
+    return keep(rows.mapInArrow(sketch, "row long, doc_id long, text_hash long, text binary, bands array<long>, set binary"), "near_dedup")
 
 
 def similar_groups(sets: list[np.ndarray], least: float = SIMILARITY) -> np.ndarray:
@@ -239,8 +239,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     first = keep(_links(_first_tasks(texts), sketches), "links")
     second = _links(_second_tasks(texts, connected_groups(first)), sketches)
     groups = connected_groups(reduce(DataFrame.union, (first, second)))
-    members = sketches.select("row", "doc_id", "text").join(groups, "text", "left").select(
-        "row", "doc_id", "text", F.coalesce("group", "text").alias("group"))
+    members = sketches.select("row", "doc_id", "text_hash", "text").join(groups, "text", "left").select(
+        "row", "doc_id", "text_hash", F.coalesce("group", "text").alias("group"))
     kept = members.groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
     return members.join(kept, "group")
@@ -259,11 +259,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns, the first of each group of near duplicates."""
-    stored = keep(docs.select(F.monotonically_increasing_id().alias("place"),
-                              F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")), "near_dedup")
-    kept = near_duplicates(stored.select(F.col("place").alias("doc_id"), "doc.text")).filter("kept")
-    return stored.join(kept, F.col("place") == F.col("doc_id"), "left_semi").select("doc.*")
+    """The documents with all their columns, one of each group of near duplicates."""
+    same = (F.col("id").eqNullSafe(F.col("doc_id"))) & (F.col("hash") == F.col("text_hash"))
+    kept = _grouped(docs).filter("row = keep.row").select("doc_id", "text_hash")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")).select(
+        "doc", F.col("doc.doc_id").cast("long").alias("id"), F.xxhash64(text_of("doc.text")).alias("hash"))
+    # Rows that repeat both id and text all find their kept row; one of them stays.
+    return rows.join(kept, same, "left_semi").groupBy("id", "hash").agg(F.first("doc").alias("doc")).select("doc.*")
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ BLANK = "▁"
 #: A word with the blanks before it, or blanks at the end.
 _WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 #: Words remembered per Python worker, and characters of the longest one.
-REMEMBERED, REMEMBERED_CHARS = 600_000, 40
+REMEMBERED, REMEMBERED_CHARS = 400_000, 40
 
 
 class PieceModel:
@@ -111,7 +111,7 @@ class PieceModel:
                 fits = apart.get(key)
                 if fits is None:
                     fits = not before[3] or self._stay_apart(*key)
-                    if len(apart) < REMEMBERED:
+                    if len(apart) < REMEMBERED // 2:
                         apart[key] = fits
                 if fits:
                     best[end] = (0.0, end - length, (i,), piece)

@@ -117,8 +117,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     reported alike.
     """
     text = F.col("text")
-    kinds = [F.filter(_matches(text, index, pattern, group), lambda m, least=least: F.length(m["value"]) >= least)
-             for index, (_, pattern, group, least) in enumerate(SHAPES)]
+
+    def shaped(index: int, pattern: str, group: int, least: int) -> Column:
+        return F.filter(_matches(text, index, pattern, group), lambda m: F.length(m["value"]) >= least)
+
+    kinds = [shaped(index, *shape) for index, (_, *shape) in enumerate(SHAPES)]
     entropy = F.filter(_matches(text, len(SHAPES), CANDIDATE, 0), lambda m: _random(m["value"]))
     return docs.select("doc_id", text_of().alias("text")).select(
         "doc_id", F.array_sort(F.concat(*kinds, entropy)).alias("found"))
