@@ -46,10 +46,50 @@ def test_load_range_appends_both_text_forms(spark, scratch_dir):
     again = loads.load_range(spark, src, target, "bills_head", "2021-01-31", "20210131")
     one_day = src.where(F.col("calday") == dt.date(2021, 1, 31)).count()
     assert again == one_day
-    assert loads.read_appended(spark, target, "bills_head").count() == expected + one_day
+    assert loads.read_stored(spark, target, "bills_head").count() == expected + one_day
     assert loads.load_range(spark, src, target, "bills_head", "20210201", "20210101") == 0
 
 
+def test_appended_and_replaced_facts_reach_the_report(spark, scratch_dir):
+    """January appended and February replaced are both stored and reported; January
+    appended again counts twice, and replacing it then leaves one copy."""
+    from tillroll.plans.report import store_report
+
+    sources = {t: read_table(spark, SOURCE, t) for t in schemas.TABLES}
+    root = scratch_dir
+
+    def report():
+        stored = {t: loads.read_stored(spark, f"{root}/{t}", t) if t in schemas.FACT_DATE_COLUMNS else sources[t] for t in sources}
+        return sorted(map(str, store_report(stored, "20210101", "20210228").drop("traffic", "conversion").collect()))
+
+    for table in schemas.FACT_DATE_COLUMNS:
+        loads.load_range(spark, sources[table], f"{root}/{table}", table, "20210101", "20210131")
+    loads.replace_range(spark, sources, root, "20210201", "20210228")
+    window = {t: loads._date_range(sources[t], c, dt.date(2021, 1, 1), dt.date(2021, 2, 28)) for t, c in schemas.FACT_DATE_COLUMNS.items()}
+    assert report() == sorted(map(str, store_report(sources | window, "20210101", "20210228").drop("traffic", "conversion").collect()))
+    once = loads.read_stored(spark, f"{root}/bills_item", "bills_item").count()
+    assert once == window["bills_item"].count()
+    added = loads.load_range(spark, sources["bills_item"], f"{root}/bills_item", "bills_item", "20210101", "20210131")
+    assert loads.read_stored(spark, f"{root}/bills_item", "bills_item").count() == once + added
+    loads.replace_range(spark, sources, root, "20210101", "20210131")
+    assert loads.read_stored(spark, f"{root}/bills_item", "bills_item").count() == once
+
+
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_registered_lookup_load_binds_by_position(spark, scratch_dir, kind):
+    """The source's own column names do not matter."""
+    rows = [("M001", "First"), ("M002", "Second")]
+    path = f"{scratch_dir}/stores.{kind}"
+    if kind == "csv":
+        os.makedirs(scratch_dir, exist_ok=True)
+        with open(path, "w") as file:
+            file.write("code;TXT\n" + "".join(f"{a};{b}\n" for a, b in rows))
+    else:
+        spark.createDataFrame(rows, "code string, TXT string").write.parquet(path)
+    got = loads.run_load_full_stores(spark, scratch_dir)
+    assert got.columns == ["plant", "plant_txt"] and sorted(map(tuple, got.collect())) == rows
+
+
 def test_replace_range_is_restart_safe(spark, scratch_dir):
     sources = {t: read_table(spark, SOURCE, t) for t in schemas.FACT_DATE_COLUMNS}
     start, end = dt.date(2021, 1, 10), dt.date(2021, 2, 5)

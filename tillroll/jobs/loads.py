@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -22,7 +22,8 @@ from tillroll.operators import storage
 from tillroll.operators.conform import conform
 from tillroll.plans.report import DEFAULT_END, DEFAULT_START
 from tillroll.session import run_folder
-from tillroll.sources.tables import read_table
+from tillroll.sources.files import read_source
+from tillroll.sources.tables import read_table, source_path
 
 PREVIEW_ROWS = 10
 
@@ -53,27 +54,13 @@ def load_range(spark: SparkSession, source: DataFrame, table_dir: str, table: st
 
     Dates may be given as ``yyyyMMdd`` or ``yyyy-MM-dd``; both ends are included
     and NULL dates never load.  The date filter is applied to the source scan
-    (Parquet pushdown, or the JDBC WHERE clause).  Returns the rows added,
-    observed during the write itself.
+    (Parquet pushdown, or the JDBC WHERE clause).  Returns the rows added; readers
+    of the stored table, such as the store report, see them at once.
     """
     schema = schemas.TABLES[table]
     start, end = parse_run_date(start), parse_run_date(end)
     rows = _date_range(conform(source, schema, table), schemas.FACT_DATE_COLUMNS[table], start, end)
-    seen = Observation()
-    (rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("append").option("compression", "zstd").parquet(table_dir))
-    return int(seen.get["rows"])
-
-
-def read_appended(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
-    """A table written by ``load_range``; empty if nothing was ever appended."""
-    schema = schemas.TABLES[table]
-    try:
-        return spark.read.schema(schema).parquet(table_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return storage.append_months(rows, table_dir, schemas.FACT_DATE_COLUMNS[table])
 
 
 def replace_range(spark: SparkSession, sources: dict[str, DataFrame], store_root: str,
@@ -121,7 +108,7 @@ def source_preview(source: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def _load_full_runner(table: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         target = f"{run_folder(spark, f'load_full_{table}')}/{table}"
-        load_full(spark, read_table(spark, source_dir, table), target, table)
+        load_full(spark, read_source(spark, source_path(source_dir, table), schemas.TABLES[table]), target, table)
         return read_stored(spark, target, table)
     run.__name__ = f"run_load_full_{table}"
     run.__doc__ = f"Fully reload the {table} lookup from ``source_dir`` and return it."
@@ -133,7 +120,7 @@ def _load_range_runner(table: str):
         target = f"{run_folder(spark, f'load_range_{table}')}/{table}"
         load_range(spark, read_table(spark, source_dir, table), target, table,
                    DEFAULT_START.strftime("%Y%m%d"), DEFAULT_END.isoformat())
-        return read_appended(spark, target, table)
+        return read_stored(spark, target, table)
     run.__name__ = f"run_load_range_{table}"
     run.__doc__ = f"Append the default window of {table} from ``source_dir`` and return it."
     return run

@@ -17,8 +17,8 @@ Each write attempt uses a fresh token, so nothing is ever overwritten or
 deleted: a folder left by an interrupted attempt is simply never committed.
 
 A version holding several parts (the months a date range touches) is written
-by one job partitioned by part, with each part's row count observed during
-that write.
+by one job partitioned by part.  Appended rows form parts of their own, named
+``<month>+<token>``, until their month is next replaced.
 
 One writer per table at a time is assumed (the jobs run in sequence).
 """
@@ -141,15 +141,31 @@ def months_between(start: dt.date, end: dt.date) -> list[dt.date]:
 def write_parts(df: DataFrame, table_dir: str, folder: str, part_col: str,
                 parts: list[str]) -> dict[str, int]:
     """Write the rows of ``df`` into version folder ``folder``, one subfolder per
-    value of ``part_col``, in one job; returns the rows of each part in ``parts``."""
-    from pyspark.sql import Observation
+    value of ``part_col``, in one job; returns the rows of each part written and of
+    each in ``parts``.  The counts come from the new files' footers."""
+    path = f"{table_dir}/v={folder}"
+    df.write.mode("errorifexists").partitionBy(part_col).option("compression", "zstd").parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path).groupBy(part_col).count().collect()
+    return dict.fromkeys(parts, 0) | {r[part_col]: r["count"] for r in written}
 
-    seen = Observation()
-    counts = [F.count(F.when(F.col(part_col) == p, F.lit(1))).alias(f"p{i}") for i, p in enumerate(parts)]
-    (df.observe(seen, *counts).write.mode("errorifexists").partitionBy(part_col)
-     .option("compression", "zstd").parquet(f"{table_dir}/v={folder}"))
-    got = seen.get
-    return {p: int(got[f"p{i}"]) for i, p in enumerate(parts)}
+
+def _month_of(date_col: str) -> F.Column:
+    return F.date_format(F.trunc(F.col(date_col), "month"), "yyyy-MM-dd")
+
+
+def append_months(df: DataFrame, table_dir: str, date_col: str) -> int:
+    """Add rows to a table kept by month, beside all it holds; returns the rows added.
+
+    Each append makes parts of its own, named by month and a token, so it rewrites
+    nothing and a repeated append stores its rows again.
+    """
+    spark, token = df.sparkSession, new_token()
+    folder = f"{next_version(spark, table_dir)}-{token}"
+    part = F.concat(_month_of(date_col), F.lit(f"+{token}"))
+    counts = write_parts(df.withColumn("part", part), table_dir, folder, "part", [])
+    if counts:
+        commit(spark, table_dir, [(key, folder, rows) for key, rows in counts.items()])
+    return sum(counts.values())
 
 
 def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_col: str,
@@ -168,15 +184,17 @@ def replace_months(spark: SparkSession, source: DataFrame, table_dir: str, date_
     d = F.col(date_col)
     in_range = (d >= F.lit(start)) & (d <= F.lit(end))
     keys = [month_key(m) for m in months_between(start, end)]
-    month_of = F.date_format(F.trunc(d, "month"), "yyyy-MM-dd")
     rows = source.where(in_range).select(*schema.names)
-    old_paths = [part_path(table_dir, current[k][0], k) for k in keys if k in current and current[k][1] > 0]
+    # Parts appended to these months are merged into the new ones.
+    appended = [k for k in current if "+" in k and k.split("+")[0] in keys and current[k][1] > 0]
+    old_paths = [part_path(table_dir, current[k][0], k) for k in [*keys, *appended]
+                 if k in current and current[k][1] > 0]
     if old_paths:
         kept = spark.read.schema(schema).parquet(*old_paths).where(~in_range)
         rows = kept.unionByName(rows)
-    counts = write_parts(rows.withColumn("part", month_of), table_dir, folder, "part", keys)
+    counts = write_parts(rows.withColumn("part", _month_of(date_col)), table_dir, folder, "part", keys)
     entries = [(k, folder, counts[k]) for k in keys]
-    commit(spark, table_dir, entries)
+    commit(spark, table_dir, entries + [(k, folder, 0) for k in appended])
     return {k: r for k, _, r in entries}
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +15,25 @@ from tillroll import schemas
 BROADCAST_ROW_LIMIT = 500_000
 
 
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists in the store that Spark reads it from."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name>.parquet``, or a
     folder ``<root>/<name>`` when no such file exists."""
-    root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    candidate = f"{root.rstrip('/')}/{name}.parquet"
+    return candidate if path_exists(candidate) else f"{root.rstrip('/')}/{name}"
+
+
+def source_path(root: str, name: str) -> str:
+    """Location of a load's source: ``<root>/<name>.csv`` where there is one, else
+    the table's Parquet."""
+    delimited = f"{root.rstrip('/')}/{name}.csv"
+    return delimited if path_exists(delimited) else table_path(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
