@@ -92,3 +92,11 @@ def test_misra_gries_bound_on_skewed_rows(spark):
     bound = len(rows) / (k + 1)
     for m, n in exact.items():
         assert n - bound <= est.get(m, 0) <= n
+
+
+def test_large_ids_keep_all_digits(spark):
+    """A NULL among ids beyond 2**53 must not round them."""
+    from tillroll.operators.sketches import misra_gries
+
+    rows = spark.createDataFrame([(9007199254740993,), (None,), (9007199254740993,)], "id long").coalesce(1)
+    assert [tuple(r) for r in misra_gries(rows, "id", 10).collect()] == [(9007199254740993, 2)]

@@ -8,9 +8,9 @@ import datetime as dt
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck, sample_dirs
+from tests import plain_report
+from tests.conftest import assert_same_rows, sample_dirs
 from tillroll.jobs import incremental
-from tillroll.plans import report
 from tillroll.sources.tables import read_retail
 
 
@@ -22,8 +22,6 @@ def test_incremental_equals_recomputed(spark, source, scratch_dir):
         incremental.add_month(spark, tables, scratch_dir, m)
     incremental.add_month(spark, tables, scratch_dir, months[1])
     got = incremental.cumulative_report(spark, tables["stores"], scratch_dir, months[-1])
-    sql = (report.STORE_REPORT_SQL
-           .replace("FROM traffic GROUP BY 1",
-                    "FROM traffic WHERE date BETWEEN DATE '2021-01-01' AND DATE '2021-03-31' GROUP BY 1")
-           .replace("DATE '2021-02-28'", "DATE '2021-03-31'"))
-    assert_same_rows(got, duck(source).sql(sql).df())
+    plain, end = plain_report.load(source), dt.date(2021, 3, 31)
+    plain["traffic"] = plain_report.between(plain["traffic"], "date", months[0], end)
+    assert_same_rows(got, plain_report.report(plain, end=end))

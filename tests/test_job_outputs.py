@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from tests import plain_report
 from tests.conftest import assert_same_rows, duck, sample_dirs
-from tillroll.jobs import incremental, layout, loads, mart
+from tillroll.jobs import layout, loads, mart
 from tillroll.plans import report
 
 CASES = [
-    (report.run_store_report_daily, report.STORE_REPORT_DAILY_SQL),
-    (report.run_store_report_monthly, report.STORE_REPORT_MONTHLY_SQL),
-    (mart.run_build_report, mart.BUILD_REPORT_SQL),
-    (mart.run_publish_report, mart.PUBLISH_REPORT_SQL),
     (mart.run_report_windows, mart.REPORT_WINDOWS_SQL),
-    (mart.run_monthly_refresh, mart.MONTHLY_REFRESH_SQL),
     (loads.run_load_full_stores, loads.LOAD_FULL_STORES_SQL),
     (loads.run_load_full_coupons, loads.LOAD_FULL_COUPONS_SQL),
     (loads.run_load_full_promos, loads.LOAD_FULL_PROMOS_SQL),
@@ -34,10 +33,28 @@ def test_job_output_matches_sql(spark, source, run, sql):
     assert_same_rows(run(spark, source), duck(source).sql(sql).df())
 
 
-@pytest.mark.parametrize("run,sql", [
-    (mart.run_monthly_backfill, mart.MONTHLY_BACKFILL_SQL),
-    (incremental.run_store_report_incremental, incremental.STORE_REPORT_INCREMENTAL_SQL),
-], ids=["monthly_backfill", "store_report_incremental"])
-def test_month_by_month_jobs_match_sql(spark, run, sql):
+def _stored(plain, start, end):
+    """The facts dated in a range, as a load of that range leaves them."""
+    dates = {"bills_head": "calday", "bills_item": "calday", "traffic": "date"}
+    return plain | {name: plain_report.between(plain[name], column, start, end) for name, column in dates.items()}
+
+
+def test_reports_match_rows(spark):
     source = sample_dirs()[-1]
-    assert_same_rows(run(spark, source), duck(source).sql(sql).df())
+    plain = plain_report.load(source)
+    whole = plain_report.report(plain)
+    assert [tuple(r) for r in mart.run_build_report(spark, source).collect()] == [("report_20210101_to_20210228", len(whole))]
+    assert_same_rows(mart.run_publish_report(spark, source), whole)
+    daily = plain_report.report(plain, period=lambda day: day).rename(columns={"period": "report_day"})
+    assert_same_rows(report.run_store_report_daily(spark, source), daily)
+    monthly = plain_report.report(plain, dt.date(1900, 1, 1), dt.date(2100, 1, 1), period=lambda day: day.replace(day=1))
+    assert_same_rows(report.run_store_report_monthly(spark, source), monthly.rename(columns={"period": "month_start"}))
+    february = _stored(plain, dt.date(2021, 2, 1), dt.date(2021, 2, 28))
+    assert_same_rows(mart.run_monthly_refresh(spark, source), plain_report.report(february))
+
+
+def test_backfill_ends_with_the_report_of_all_months(spark):
+    source, end = sample_dirs()[-1], dt.date(2021, 6, 30)
+    stored = _stored(plain_report.load(source), dt.date(2021, 1, 1), end)
+    got = mart.run_monthly_backfill(spark, source).where(F.col("report_end") == end).drop("report_end")
+    assert_same_rows(got, plain_report.report(stored, end=end))

@@ -116,7 +116,7 @@ def run_receipt_lines_enriched(spark: SparkSession, source_dir: str) -> DataFram
     (enriched.withColumn("line_month", promotions.line_month(enriched))
      .write.mode("errorifexists").option("compression", "zstd")
      .partitionBy("line_month").parquet(path))
-    return spark.read.parquet(path).drop("line_month").select(*enriched.columns)
+    return spark.read.schema(enriched.schema).parquet(path)
 
 
 # Reference SQL (DuckDB): the lines as stored by the layout jobs.

@@ -24,13 +24,7 @@ from tillroll.jobs.audit import log_message, log_messages
 from tillroll.jobs.loads import load_full, read_stored
 from tillroll.operators import storage
 from tillroll.operators.conform import conform
-from tillroll.plans.report import (
-    DEFAULT_END,
-    DEFAULT_START,
-    STORE_REPORT_SQL,
-    store_report,
-    store_report_sql,
-)
+from tillroll.plans.report import DEFAULT_END, DEFAULT_START, store_report
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_retail, read_table
 
@@ -227,48 +221,10 @@ def run_monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill_reports(spark, root)
 
 
-# Reference SQL (DuckDB) for the registered runs of these jobs.
-def _stored(table: str, date_col: str, first: dt.date, last: dt.date) -> str:
-    return (f"(SELECT * FROM {table} WHERE {date_col} BETWEEN DATE '{first.isoformat()}' "
-            f"AND DATE '{last.isoformat()}')")
-
-
-_TRIMMED_COUPONS = ("(SELECT rtrim(plant) AS plant, rtrim(day) AS day, rtrim(coupon_num) AS coupon_num, "
-                    "rtrim(coupon_promo) AS coupon_promo, material, bill FROM coupons)")
-
-
-def refreshed_report_sql(first: dt.date, last: dt.date) -> str:
-    """The report a monthly run builds when the facts stored are those dated in
-    [first, last] and the lookups are reloaded in full (text trimmed)."""
-    sources = {"bills_head": _stored("bills_head", "calday", first, last),
-               "bills_item": _stored("bills_item", "calday", first, last),
-               "traffic": _stored("traffic", "date", first, last),
-               "coupons": _TRIMMED_COUPONS}
-    return store_report_sql(REPORT_ORIGIN, last, sources=sources)
-
-
-BUILD_REPORT_SQL = f"""
-SELECT '{report_name(DEFAULT_START, DEFAULT_END)}' AS report_table, CAST(count(*) AS INTEGER) AS row_count
-FROM ({STORE_REPORT_SQL})
-"""
-
-PUBLISH_REPORT_SQL = f"""
-SELECT plant, plant_txt, CAST(revenue AS DOUBLE) AS revenue, CAST(discount AS DOUBLE) AS discount,
-       CAST(revenue_no_discounts AS DOUBLE) AS revenue_no_discounts, goods_sold, bills_num, traffic,
-       goods_with_promo, goods_with_discount, avg_number_goods, conversion, avg_bill, arpu
-FROM ({STORE_REPORT_SQL})
-"""
-
+# Reference SQL (DuckDB) for the report windows.
 REPORT_WINDOWS_SQL = f"""
 SELECT DISTINCT calday AS run_date, DATE '{REPORT_ORIGIN.isoformat()}' AS window_start,
        last_day(calday) AS window_end, '{REPORT_ORIGIN:%Y%m%d}' AS start_text,
        strftime(last_day(calday), '%Y%m%d') AS end_text
 FROM bills_head WHERE calday IS NOT NULL
 """
-
-MONTHLY_REFRESH_SQL = refreshed_report_sql(DEFAULT_END.replace(day=1), last_day_of_month(DEFAULT_END))
-
-MONTHLY_BACKFILL_SQL = "\nUNION ALL\n".join(
-    f"SELECT DATE '{last_day_of_month(m).isoformat()}' AS report_end, * FROM "
-    f"({refreshed_report_sql(BACKFILL_MONTHS[0], last_day_of_month(m))})"
-    for m in BACKFILL_MONTHS)

@@ -35,11 +35,12 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
     item_type = df.schema[column].dataType.simpleString()
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+        counters = pd.Series(dtype="int64", index=pd.Index([], dtype="int64") if item_type == "bigint" else None)
         for batch in batches:
-            exact = batch[column].dropna().value_counts()
+            exact = batch[column].value_counts()
             counters = _reduce(counters.add(exact, fill_value=0).astype("int64"), k)
         yield pd.DataFrame({"item": counters.index.values, "count": counters.values.astype("int64")})
 
-    partials = df.select(column).mapInPandas(summarise, f"item {item_type}, count long")
+    # Without NULLs, whole numbers stay whole numbers in pandas and keep all digits.
+    partials = df.select(column).where(F.col(column).isNotNull()).mapInPandas(summarise, f"item {item_type}, count long")
     return partials.groupBy("item").agg(F.sum("count").alias("count"))

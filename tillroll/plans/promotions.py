@@ -207,13 +207,13 @@ def receipt_lines_enriched(t: dict[str, DataFrame]) -> DataFrame:
         F.col("calday").alias("line_day"))
     lines = receipts.join(items, "billnum")
     coupons = t["coupons"].select(
-        F.col("bill").alias("billnum"), "material", "coupon_num",
+        F.col("bill").alias("billnum"), "material", rtrim_blanks("coupon_num").alias("coupon_num"),
         rtrim_blanks("coupon_promo").alias("coupon_promo"))
     promos = bounded_broadcast(t["promos"].select(
         rtrim_blanks("coupon_promo").alias("coupon_promo"), "promo_type", "discount")
         .where(F.col("coupon_promo").isNotNull()), within=t["promos"])
-    with_coupons = lines.join(coupons, ["billnum", "material"], "left")
-    full = with_coupons.join(promos, "coupon_promo", "left")
+    # Most lines have no coupon, so promotions join the coupons, not the lines.
+    full = lines.join(coupons.join(promos, "coupon_promo", "left"), ["billnum", "material"], "left")
     return full.select(
         "plant", "plant_txt", "billnum", "head_day", "billitem", "material", "qty",
         F.col("gross").cast("decimal(18,2)").alias("gross"), "line_day", "coupon_num",
@@ -241,17 +241,6 @@ run_promo_daily_discount = _runner(promo_daily_discount)
 run_promo_type_summary = _runner(promo_type_summary)
 
 
-_W = dict(start=DEFAULT_START.isoformat(), end=DEFAULT_END.isoformat())
-_JOINED = """j AS (
-  SELECT rtrim(s.plant) AS plant, bi.billnum, bi.calday, bi.netval + bi.tax AS gross,
-         cp.coupon_num, rtrim(p.coupon_promo) AS promo_key,
-         CASE WHEN p.promo_type = 1 THEN CAST(p.discount AS DECIMAL(38,4))
-              ELSE (p.discount // 100) * (bi.netval + bi.tax) END AS disc
-  FROM stores s JOIN bills_head h ON rtrim(s.plant) = rtrim(h.plant)
-  JOIN bills_item bi ON h.billnum = bi.billnum
-  JOIN coupons cp ON bi.material = cp.material AND h.billnum = cp.bill
-  JOIN promos p ON rtrim(cp.coupon_promo) = rtrim(p.coupon_promo))"""
-
 # Reference SQL (DuckDB).
 UNMATCHED_COUPONS_SQL = """
 SELECT * FROM (
@@ -286,20 +275,6 @@ FROM l JOIN c ON c.bill = l.billnum AND c.material = l.material
 WHERE l.lines * c.coupons > 1
 """
 
-PROMO_USAGE_SQL = """
-WITH {joined}
-SELECT promo_key AS coupon_promo, count(DISTINCT coupon_num) AS coupons,
-       count(DISTINCT billnum) AS receipts, count(*) AS joined_rows,
-       CAST(sum(gross) AS DECIMAL(38,2)) AS gross, CAST(sum(disc) AS DECIMAL(38,4)) AS discount
-FROM j WHERE calday BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY 1
-""".format(joined=_JOINED, **_W)
-
-PROMO_DAILY_DISCOUNT_SQL = """
-WITH {joined}
-SELECT plant, calday, CAST(sum(disc) AS DECIMAL(38,4)) AS discount,
-       count(DISTINCT coupon_num) AS coupons
-FROM j WHERE calday IS NOT NULL GROUP BY 1, 2
-""".format(joined=_JOINED)
 
 PROMO_TYPE_SUMMARY_SQL = """
 WITH t AS (SELECT promo_type, min(rtrim(promo_txt)) AS promo_txt FROM promo_types
@@ -312,13 +287,3 @@ SELECT p.promo_type, t.promo_txt, p.promos, coalesce(u.coupons, 0) AS coupons,
 FROM p LEFT JOIN u ON u.promo_type IS NOT DISTINCT FROM p.promo_type
 LEFT JOIN t ON t.promo_type = p.promo_type
 """
-
-RECEIPT_LINES_ENRICHED_SQL = """
-SELECT rtrim(s.plant) AS plant, rtrim(s.plant_txt) AS plant_txt, h.billnum, h.calday AS head_day,
-       bi.billitem, bi.material, bi.qty, bi.netval + bi.tax AS gross, bi.calday AS line_day,
-       cp.coupon_num, rtrim(cp.coupon_promo) AS coupon_promo, p.promo_type, p.discount
-FROM stores s JOIN bills_head h ON rtrim(s.plant) = rtrim(h.plant)
-JOIN bills_item bi ON h.billnum = bi.billnum
-LEFT JOIN coupons cp ON bi.material = cp.material AND h.billnum = cp.bill
-LEFT JOIN promos p ON rtrim(cp.coupon_promo) = rtrim(p.coupon_promo)
-"""
