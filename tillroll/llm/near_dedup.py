@@ -189,7 +189,7 @@ def _second_tasks(texts: DataFrame, groups: DataFrame) -> DataFrame:
     blocks, the rest into blocks of its own, and each of the latter meets all blocks.
     """
     members = (texts.join(groups, "text", "left").select(
-        "text", F.coalesce("group", "text").alias("group"), F.explode("bands").alias("bucket")))
+        "text", F.xxhash64(F.coalesce("group", "text")).alias("group"), F.explode("bands").alias("bucket")))
     by_group = members.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("text")).alias("content"))
     buckets = _distinct_buckets(by_group.groupBy("bucket").agg(
         F.sum("n").alias("n"), F.bit_xor("content").alias("content"), F.count("*").alias("groups"),
