@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 # Settings the mart relies on.  AQE re-plans joins and coalesces partitions from
 # runtime sizes; the co-partition setting lets a join on (billnum, material) reuse a
-# hash partitioning on billnum alone, so receipt lines are shuffled once.
+# hash partitioning on billnum alone where there is one.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
