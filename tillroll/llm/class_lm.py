@@ -136,10 +136,27 @@ def _pair_counts(texts: DataFrame, words: list[bytes]) -> np.ndarray:
     return add_up(texts.select("text").mapInArrow(count, "part binary"), size * size).reshape(size, size)
 
 
+def _head(counts: DataFrame, most: int = HEAD) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, in order, at most ``most``.
+
+    A histogram of counts on a log scale gives the lowest count that still fits, so no
+    more rows than these reach the driver, whatever the number of partitions.
+    """
+    level = F.floor(16 * F.log2("n"))
+    room, lowest = most, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    found = [] if lowest is None else counts.filter(level >= lowest).collect()
+    return sorted(((bytes(r["word"]), r["n"]) for r in found), key=lambda r: (-r[1], r[0]))
+
+
 def fit_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
     """The model of the training texts, whose word counts are given."""
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    head = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
+    head = _head(counts)
     clustered = [word for word, _ in head if word != END][:CLUSTERED]
     pairs = _pair_counts(texts, clustered)
     own = exchange_clusters(pairs)
