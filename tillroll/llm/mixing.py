@@ -180,7 +180,9 @@ def mix_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words
     dealt = spark.range(shards).mapInArrow(deal, "s int, block long, pass long, shard long, slot long")
     numbered = (pieces.join(lanes.select("s", "lane", "before"), ["s", "lane"])
                 .withColumn("block", F.col("local") + F.col("before")))
-    return sources, numbered.join(dealt, ["s", "block"]).select("row", "start", "words", "pass", "shard", "slot")
+    # Slots grow with the corpus, but Spark takes the few rows of shards for their size
+    # and would broadcast them.
+    return sources, numbered.join(dealt.hint("merge"), ["s", "block"]).select("row", "start", "words", "pass", "shard", "slot")
 
 
 def _sized(docs: DataFrame, *more: Column) -> DataFrame:
