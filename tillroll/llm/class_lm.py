@@ -1,28 +1,35 @@
 """Scoring text with a class-based bigram language model.
 
-Frequent words are sorted into classes by exchange clustering: each word moves to the
-class that raises the likelihood of the corpus most, until none moves.  All other words
-share one class, and so do text ends.  A text's probability is the product, over its
-tokens, of class given previous class and of word given class.
-
-Word counts cover the whole training corpus.  Only the head of the vocabulary, a fixed
-number of words, is sent to the tasks; rarer words meet their counts in a join.
+Every word seen a few times has a class.  The most frequent words are sorted first, by
+exchange clustering: each word moves to the class that raises the likelihood of the
+corpus most, until none moves.  Then the classes on both sides of every other word are
+counted, and the word takes the class under which these are most likely.  Words that are
+too rare for this share one class, and so do text ends.  A text's probability is the
+product, over its tokens, of class given previous class and of word given class.
+
+Counts of words, of their neighbouring classes and of class pairs cover the whole
+training corpus.  Only the head of the vocabulary, a fixed number of words, is sent to
+the tasks; rarer words meet their counts and classes in a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import add_up, fold_of, keep, read_corpus, slices, text_of
 
-#: Words sorted into classes, classes, and words whose counts every task knows.
+#: Words that form the classes, classes, and words that every task knows.
 CLUSTERED, CLASSES, HEAD = 1000, 48, 100_000
+#: The classes of text ends and of words seen less than LEAST times; all classes; and the
+#: mark of a token whose class is still to be looked up.
+ENDS, OTHER, ALL, OPEN = CLASSES, CLASSES + 1, CLASSES + 2, 255
+LEAST = 3
 SWEEPS = 10
 #: Texts of this fold are scored but never learned from.
 HELD_OUT, FOLDS = 1, 5
@@ -104,38 +111,99 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own
 
 
-@dataclass
-class ClassModel:
-    """Classes and log10 probabilities, and the counts of the vocabulary's head."""
+class _Places(dict):
+    """The place of each word; new words are added at the end."""
 
-    total: int
-    distinct: int
-    head: dict[bytes, int]
-    log_counts: np.ndarray
-    classes: np.ndarray
-    follow: np.ndarray
-    class_size: np.ndarray
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
 
 
-def _pair_counts(texts: DataFrame, words: list[bytes]) -> np.ndarray:
-    """How often each clustered word (then: end, any other) follows each."""
-    place = {word: i for i, word in enumerate(words)}
-    size = len(words) + 2
-    place[END] = size - 2
+def _pair_counts(texts: DataFrame, words: list[bytes], kinds: np.ndarray) -> np.ndarray:
+    """How often each kind follows each; ``kinds`` has those of ``words``, then that of any other."""
+    shared = texts.sparkSession.sparkContext.broadcast(({word: i for i, word in enumerate(words)}, kinds))
+    size = int(kinds.max()) + 1
 
     def count(batches):
-        total = np.zeros(size * size)
+        (place, kinds), total = shared.value, np.zeros(size * size)
         for batch in slices(batches):
-            ids = [size - 2]
+            ids = [place[END]]
             for text in batch["text"].to_pylist():
-                ids += [place.get(word, size - 1) for word in tokens(text)]
-            ids = np.array(ids, np.int64)
-            total += np.bincount(ids[:-1] * size + ids[1:], minlength=size * size)
+                ids += [place.get(word, -1) for word in tokens(text)]
+            found = kinds[np.array(ids, np.int64)]
+            total += np.bincount(found[:-1] * size + found[1:], minlength=size * size)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
     return add_up(texts.select("text").mapInArrow(count, "part binary"), size * size).reshape(size, size)
 
 
+def _follow(between: np.ndarray) -> np.ndarray:
+    """log10 of class given previous class: the pairs seen, backed by one pseudo-count
+    spread like the classes themselves."""
+    share = (between.sum(0) + 1) / (between.sum() + len(between))
+    return np.log10((between + share) / (between.sum(1, keepdims=True) + 1))
+
+
+def _choose_classes(texts: DataFrame, words: list[bytes], classes: np.ndarray, between: np.ndarray,
+                    settled: int, rare: bool) -> DataFrame:
+    """word, n and class of the words after the first ``settled``; beyond ``words`` if ``rare``.
+
+    ``classes`` has those of ``words``, then that of any other; ``between`` counts their pairs.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((words, classes))
+    follow, mass = _follow(between), between.sum(0)[:CLASSES]
+    # A neighbour's code is its class, plus ALL if it comes before the word.
+    likely = np.concatenate([follow[:CLASSES].T, follow[:, :CLASSES]])
+
+    def near(batches):
+        words, classes = shared.value
+        head = {word: i for i, word in enumerate(words)}
+        for batch in slices(batches):
+            place = _Places(head)
+            ids = [place[END]]
+            for text in batch["text"].to_pylist():
+                ids += [place[word] for word in tokens(text)]
+            ids = np.array(ids, np.int64)
+            of = classes[np.minimum(ids, len(head))]
+            wanted = np.flatnonzero((ids >= settled) & (rare or ids < len(head)))
+            key, times = np.unique(np.concatenate([ids[wanted] * 2 * ALL + of[wanted + 1],
+                                                   ids[wanted] * 2 * ALL + ALL + of[wanted - 1]]), return_counts=True)
+            found, first = np.unique(key // (2 * ALL), return_index=True)
+            offsets, names = pa.array(np.append(first, len(key)), pa.int32()), list(place)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([names[i] for i in found.tolist()], pa.binary()),
+                 pa.ListArray.from_arrays(offsets, pa.array(key % (2 * ALL), pa.int16())),
+                 pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32()))], ["word", "near", "times"])
+
+    def choose(batches):
+        def out(names, seen):
+            n = seen[:, ALL:].sum(1)
+            gain = seen @ likely - n[:, None] * np.log10(mass + n[:, None])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.binary()), pa.array(n.astype(np.int64)),
+                 pa.array(np.where(n < LEAST, OTHER, gain.argmax(1)), pa.int32())], ["word", "n", "class"])
+
+        last, held = None, np.zeros((1, 2 * ALL))
+        for batch in batches:
+            words = batch["word"].to_pylist()
+            if not words:
+                continue
+            new = np.array([a != b for a, b in zip(words, [last, *words])])
+            rows = np.repeat(np.cumsum(new), pc.list_value_length(batch["near"]).to_numpy(zero_copy_only=False))
+            seen = np.bincount(rows * 2 * ALL + batch["near"].flatten().to_numpy(), batch["times"].flatten().to_numpy(),
+                               (new.sum() + 1) * 2 * ALL).reshape(-1, 2 * ALL)
+            seen[0] += held[0]
+            names = [last, *(words[i] for i in np.flatnonzero(new).tolist())]
+            known = int(last is None)
+            yield out(names[known:-1], seen[known:-1])
+            last, held = names[-1], seen[-1:]
+        if last is not None:
+            yield out([last], held)
+
+    return (texts.select("text").mapInArrow(near, "word binary, near array<smallint>, times array<int>")
+            .repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word binary, n long, class int"))
+
+
 def _head(counts: DataFrame, most: int = HEAD) -> list[tuple[bytes, int]]:
     """The most frequent words with their counts, in order, at most ``most``.
 
@@ -153,30 +221,56 @@ def _head(counts: DataFrame, most: int = HEAD) -> list[tuple[bytes, int]]:
     return sorted(((bytes(r["word"]), r["n"]) for r in found), key=lambda r: (-r[1], r[0]))
 
 
-def fit_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """The model of the training texts, whose word counts are given."""
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    head = _head(counts)
-    clustered = [word for word, _ in head if word != END][:CLUSTERED]
-    pairs = _pair_counts(texts, clustered)
-    own = exchange_clusters(pairs)
-    member = np.eye(CLASSES + 2)[own]
-    between = member.T @ pairs @ member
-    # Seen transitions, backed by one pseudo-count spread like the classes themselves.
-    share = (between.sum(0) + 1) / (between.sum() + len(between))
-    follow = np.log10((between + share) / (between.sum(1, keepdims=True) + 1))
-    class_of = dict(zip(clustered, own.tolist())) | {END: CLASSES}
-    classes = np.array([class_of.get(word, CLASSES + 1) for word, _ in head] + [CLASSES + 1])
-    n = np.array([n for _, n in head] + [0], float)
-    # Mass of each class: its counts and half a count for each of its words; the class
-    # of all other words has one more, for words never seen.
-    mass = np.bincount(classes[:-1], n[:-1] + 0.5, CLASSES + 2)
-    mass[-1] = totals["n"] + 0.5 * (totals["distinct"] + 1) - mass[:-1].sum()
-    return ClassModel(totals["n"], totals["distinct"], {word: i for i, (word, _) in enumerate(head)},
-                      np.log10(n + 0.5), classes, follow, np.log10(np.maximum(mass, 0.5)))
+def fit_classes(texts: DataFrame, head: list[tuple[bytes, int]]) -> tuple[list[bytes], np.ndarray, DataFrame]:
+    """The head's words with the end first, their classes and then that of any other word,
+    and a table of word, n and class of all words but the end and those that form the classes."""
+    words = [END, *(word for word, _ in head if word != END)]
+    settled = min(len(words), CLUSTERED + 1)
+    # The clustering wants the end and all other words last.
+    kinds = np.full(len(words) + 1, settled)
+    kinds[:settled] = np.arange(settled) - 1
+    kinds[0] = settled - 1
+    own = exchange_clusters(_pair_counts(texts, words[:settled], np.append(kinds[:settled], settled)))
+    classes = np.append(own, OTHER)[kinds]
+    place = {word: i for i, word in enumerate(words)}
+    lowest = head[-1][1] if head else 0
+    for rare in (False, True):
+        between = _pair_counts(texts, words, classes)
+        chosen = keep(_choose_classes(texts, words, classes, between, settled, rare), "word_classes")
+        for row in chosen.filter(F.col("n") >= lowest).collect() if head else ():  # the head again
+            classes[place[bytes(row["word"])]] = row["class"]
+    return words, classes, chosen
+
+
+def _class_pairs(filled: DataFrame) -> np.ndarray:
+    """How often each class follows each in texts whose classes are known."""
+    def count(batches):
+        total = np.zeros(ALL * ALL)
+        for batch in slices(batches, "classes"):
+            found = np.frombuffer(bytes([ENDS]) + b"".join(batch["classes"].to_pylist()), np.uint8).astype(np.int64)
+            total += np.bincount(found[:-1] * ALL + found[1:], minlength=ALL * ALL)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    return add_up(filled.select("classes").mapInArrow(count, "part binary"), ALL * ALL).reshape(ALL, ALL)
+
+
+def _fill(batches):
+    """Put the classes found for open tokens, as 256 * number of the open token + class, in their places."""
+    for batch in slices(batches, "classes"):
+        texts = batch["classes"].to_pylist()
+        ends = np.cumsum([len(text) for text in texts])
+        classes = np.frombuffer(bytearray(b"".join(texts)), np.uint8)
+        still_open = np.flatnonzero(classes == OPEN)
+        first = np.searchsorted(still_open, np.append(0, ends[:-1]))
+        found = batch["found"].flatten().to_numpy()
+        lengths = pc.fill_null(pc.list_value_length(batch["found"]), 0).to_numpy(zero_copy_only=False)
+        classes[still_open] = OTHER
+        classes[still_open[np.repeat(first, lengths) + found // 256]] = found % 256
+        whole = pa.array([part.tobytes() for part in np.split(classes, ends[:-1])], pa.binary())
+        yield pa.RecordBatch.from_arrays([*(batch[name] for name in _FILLED), whole], [*_FILLED, "classes"])
 
 
-_SCORED = "row long, doc_id long, n_tokens long, n_known long, counts double, classes double, word binary, times long"
+_FILLED = ("doc_id", "n_tokens", "n_known", "counts")
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -190,40 +284,66 @@ def language_scores(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().cast("binary").alias("text"))
     training = texts.filter(fold_of("doc_id", FOLDS) != HELD_OUT)
     counts = keep(word_counts(training), "word_counts")
-    model = fit_classes(training, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by HEAD
-
-    def score(batches):
-        model = shared.value
-        unknown = len(model.head)
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct"),
+                        F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0)).alias("ends")).first()
+    head = _head(counts)
+    words, classes, chosen = fit_classes(training, head)
+    times = dict(head) | {END: totals["ends"]}
+    n = np.array([times[word] for word in words], float)
+    shared = docs.sparkSession.sparkContext.broadcast((words, n, classes))  # bounded by HEAD
+
+    def look_up(batches):
+        words, n, classes = shared.value
+        place = {word: i for i, word in enumerate(words)}
+        log_counts, classes = np.append(np.log10(n + 0.5), 0), np.append(classes[:-1], OPEN).astype(np.uint8)
+        known = np.append(n > 0, False)
         for batch in slices(batches):
             rows = []
-            for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "text"))):
-                words = tokens(text)
-                ids = np.array([model.head.get(word, unknown) for word in words], np.int64)
-                classes = model.classes[ids]
-                path = model.follow[np.concatenate([[CLASSES], classes[:-1]]), classes].sum() - model.class_size[classes].sum()
-                seen = ids != unknown
-                rows.append((row, doc_id, len(words), int(seen.sum()), model.log_counts[ids[seen]].sum(), path, None, None))
-                if not seen.all():
-                    rest = Counter(words[i] for i in np.flatnonzero(~seen).tolist())
-                    rows += [(row, None, None, None, None, None, word, n) for word, n in rest.items()]
+            for text in batch["text"].to_pylist():
+                split = tokens(text)
+                ids = np.array([place.get(word, -1) for word in split], np.int64)
+                rows.append((len(split), int(known[ids].sum()), log_counts[ids].sum(), classes[ids].tobytes(),
+                             [split[i] for i in np.flatnonzero(ids < 0).tolist()]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.int64()))],
-                ["row", "doc_id", "n_tokens", "n_known", "counts", "classes", "word", "times"])
-
-    scored = keep(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(score, _SCORED), "language_scores")
-    rare = (scored.filter("word IS NOT NULL").select("row", "word", "times").join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare"),
-                                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")))
-    mass = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
-    found = F.col("counts") + F.coalesce("rare", F.lit(0.0))
-    return scored.filter("word IS NULL").join(rare, "row", "left").select(
-        "doc_id", (fold_of("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (found - F.col("n_tokens") * mass).alias("base_score"), (found + F.col("classes")).alias("score"))
+                [batch["row"], batch["doc_id"], *(pa.array(column, kind) for column, kind in zip(zip(*rows), (
+                    pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.binary()))))],
+                ["row", "doc_id", "n_tokens", "n_known", "counts", "classes", "rare"])
+
+    looked_up = keep(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        look_up, "row long, doc_id long, n_tokens long, n_known long, counts double, classes binary, rare array<binary>"),
+        "known_words")
+    rare = (looked_up.select("row", F.posexplode("rare").alias("at", "word")).join(chosen, "word", "left")
+            .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_counts"),
+                                F.count("n").alias("rare_known"),
+                                F.collect_list(F.when(F.col("class") != OTHER, F.col("at").cast("long") * 256 + F.col("class")))
+                                .alias("found")))
+    filled = keep(looked_up.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))).alias("counts"), "classes", "found").mapInArrow(
+            _fill, "doc_id long, n_tokens long, n_known long, counts double, classes binary"), "text_classes")
+
+    follow = _follow(_class_pairs(filled.filter(fold_of("doc_id", FOLDS) != HELD_OUT)))
+    # Mass of each class: its counts and half a count for each of its words; the class
+    # of all other words has one more, for words never seen.
+    settled = min(len(words), CLUSTERED + 1)
+    mass = np.bincount(classes[:settled], n[:settled] + 0.5, ALL)
+    for row in chosen.groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("mass")).collect():
+        mass[row["class"]] += row["mass"]
+    everything = totals["n"] + 0.5 * (totals["distinct"] + 1)
+    mass[OTHER] = everything - mass[:OTHER].sum()
+    step = follow - np.log10(np.maximum(mass, 0.5))
+
+    def score(batches):
+        for batch in slices(batches, "classes"):
+            paths = [np.frombuffer(bytes([ENDS]) + text, np.uint8) for text in batch["classes"].to_pylist()]
+            scores = pa.array([step[path[:-1], path[1:]].sum() for path in paths], pa.float64())
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in _FILLED), scores], [*_FILLED, "path"])
+
+    return filled.mapInArrow(score, "doc_id long, n_tokens long, n_known long, counts double, path double").select(
+        "doc_id", (fold_of("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "n_tokens", "n_known",
+        F.lit(totals["n"]).cast("long").alias("train_tokens"),
+        (F.col("counts") - F.col("n_tokens") * float(np.log10(everything))).alias("base_score"),
+        (F.col("counts") + F.col("path")).alias("score"))
 
 
 def run_language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
