@@ -21,8 +21,10 @@ SHAPES = (
     ("hex", r"[0-9a-f]+(?<=[0-9a-f]{16})", 0, 16),
 )
 
-#: Runs of key characters that hold both a letter and a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Runs of key characters that hold a letter and a digit, or letters of both cases.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])"
+             r"(?=[A-Za-z+/_-]*[0-9]|[a-z+/_-]*[A-Z][A-Z+/_-]*[a-z]|[A-Z+/_-]*[a-z][a-z+/_-]*[A-Z])"
+             r"[A-Za-z0-9+/_-]{20,}={0,2}")
 WINDOW = 20
 
 #: Character class, its pattern, and the entropy in bits that 20 random characters pass.
@@ -32,11 +34,17 @@ CLASSES = (
     ("mixed", r"", 3.7),
 )
 
-#: Harmless strings of this look: placeholders, dates and numbers with units, UUIDs, paths.
+#: Letters cased like words: one case, a capital first, or such words run together.
+CASED = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{3,}+)*+|[A-Z]++)"
+PLACEHOLDER = r"(?i:example|sample|placeholder|changeme|your[_-]|dummy|xxxx|test)"
+#: A whole path part that is a word, and not itself a placeholder.
+PLAIN_PART = rf"(?<![A-Za-z0-9+])(?!{PLACEHOLDER}(?![A-Za-z0-9+])|(?i:your[_-])){CASED}(?![A-Za-z0-9+])"
+
+#: Harmless strings of this look, besides placeholders: UUIDs, and words or paths with or
+#: without a number at the end.
 ALLOWED = (
-    r"(?i)example|sample|placeholder|changeme|your[_-]|dummy|xxxx|test",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z]+[_/=-]+)*[A-Za-z]*[_/=-]*[0-9]{1,8}$",
+    rf"^[_/=-]*+({CASED}[_/=-]++)*+{CASED}?+[_/=-]*+[0-9]{{0,8}}$",
 )
 
 
@@ -103,8 +111,9 @@ def _random(value: Column) -> Column:
     threshold = F.lit(CLASSES[-1][2])
     for _, pattern, bits in reversed(CLASSES[:-1]):
         threshold = F.when(value.rlike(pattern), bits).otherwise(threshold)
-    harmless = value.rlike(ALLOWED[0])
-    for pattern in ALLOWED[1:]:
+    # Words such as "latest" hold a placeholder by chance and say nothing of a key beside them.
+    harmless = F.regexp_replace(value, PLAIN_PART, "").rlike(PLACEHOLDER)
+    for pattern in ALLOWED:
         harmless = harmless | value.rlike(pattern)
     return ~harmless & (peak_entropy(value) >= threshold)
 
