@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.session import run_folder
 
@@ -68,6 +69,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, rows)
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A 64-bit finaliser: every input bit changes about half of the output."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def add_up(parts: DataFrame, size: int, tasks: int = 4) -> np.ndarray:
     """The sum of the arrays of doubles in column ``part``: in a few tasks, then here."""
     def add(batches):
@@ -79,3 +87,21 @@ def add_up(parts: DataFrame, size: int, tasks: int = 4) -> np.ndarray:
 
     sums = parts.repartition(tasks).mapInArrow(add, "part binary")
     return sum((np.frombuffer(row["part"]) for row in sums.collect()), np.zeros(size))
+
+
+def numbered(rows: DataFrame, group: str, job: str) -> DataFrame:
+    """The rows with ``at``, their number from 0 inside their group, and ``n``, its size.
+
+    Rows are numbered in the order of partitions and of rows inside them, where those of
+    one group must be neighbours.  Only the runs of groups inside partitions are counted
+    together, so a group may hold any share of all rows.
+    """
+    stored = keep(rows.withColumn("place", F.monotonically_increasing_id()), job)
+    part = F.shiftright("place", 33)
+    earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (stored.groupBy(part.alias("part"), F.col(group).alias("of"))
+            .agg(F.min("place").alias("first"), F.count("*").alias("size"))
+            .select("part", "of", "first", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+                    F.sum("size").over(Window.partitionBy("of")).alias("n")))
+    return (stored.join(runs, (part == F.col("part")) & F.col(group).eqNullSafe(F.col("of")))
+            .select(*rows.columns, (F.col("place") - F.col("first") + F.col("before")).alias("at"), "n"))

@@ -6,53 +6,40 @@ Jaccard similarity.  Texts that agree in a whole band of places become candidate
 candidates are linked when the Jaccard similarity of their shingle sets is 0.8 or more.
 Linked texts form groups.
 
-Copies of one text are sketched and compared once.  Candidates of a bucket are compared
-inside a task, which reports only who belongs together, never all pairs.  The first
-round takes a few bands and splits large buckets at random; it joins most groups.  The
-second round takes all bands and compares, in blocks, every two candidates of a bucket
-that are not yet in one group, so no link is lost to the split.
+Copies of one text are sketched and compared once, and candidates meet in tasks that report
+only who belongs together, never all pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import keep, read_corpus, slices, text_of
+from tillroll.llm.corpus import keep, mixed, read_corpus, slices, text_of
+from tillroll.llm.linking import common_elements, connected_groups, first_of_group, first_tasks, links, second_tasks
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 25 bands of 5 places: two texts of similarity 0.8 share one with probability 0.9999.
 BANDS, ROWS = 25, 5
 FIRST_BANDS = 5
-#: Texts that one task compares with each other at a time.
-BLOCK = 256
 
 _U, _MASK = np.uint64, (1 << 64) - 1
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A 64-bit finaliser: every input bit changes about half of the output."""
-    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
-
-
 def shingles(words: list[bytes]) -> np.ndarray:
     """A hash for each run of five words; shorter texts are one shingle, empty ones none."""
     hashes = np.fromiter(map(crc32, words), _U, len(words))
     width = min(SHINGLE_WORDS, len(words))
     out = np.full(len(words) - width + 1 if words else 0, width, _U)
     for i in range(width):
-        out = _mixed(out * _U(0x9E3779B97F4A7C15) + hashes[i:i + len(out)])
+        out = mixed(out * _U(0x9E3779B97F4A7C15) + hashes[i:i + len(out)])
     return out
 
 
@@ -68,9 +55,9 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, te
     chosen = np.zeros(texts * size, _U)
     times, step = np.zeros(len(elements)), 0
     while len(elements):
-        random = _mixed(elements + _U((2 * step + 1) * 0xD1342543DE82EF95 & _MASK))
+        random = mixed(elements + _U((2 * step + 1) * 0xD1342543DE82EF95 & _MASK))
         times = times - np.log(((random >> _U(11)).astype(float) + 1) / 2.0**53) / weights
-        place = owners * size + (_mixed(random + _U(0x632BE59BD9B4E019)) % _U(size)).astype(np.int64)
+        place = owners * size + (mixed(random + _U(0x632BE59BD9B4E019)) % _U(size)).astype(np.int64)
         np.minimum.at(first, place, times)
         won = first[place] == times
         chosen[place[won]] = elements[won]
@@ -84,7 +71,7 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     """One key per band; equal keys mean equal places."""
     keys = np.tile(np.arange(BANDS, dtype=_U), (len(signature), 1))
     for i in range(ROWS):
-        keys = _mixed(keys * _U(0x9E3779B97F4A7C15) + signature[:, i::ROWS])
+        keys = mixed(keys * _U(0x9E3779B97F4A7C15) + signature[:, i::ROWS])
     return keys.view(np.int64)
 
 
@@ -122,122 +109,15 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 def similar_groups(sets: list[np.ndarray], least: float = SIMILARITY) -> np.ndarray:
     """For each set the first one of its group, linked by Jaccard similarity."""
-    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    values, places, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times[places] > 1
-    owners, places = owners[shared], np.unique(places[shared], return_inverse=True)[1]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(places.max(initial=-1)) + 1, 8192):
-        here = (places >= start) & (places < start + 8192)
-        held = np.zeros((len(sets), 8192), np.float32)
-        held[owners[here], places[here] - start] = 1
-        common += held @ held.T
-    sizes = np.array([len(s) for s in sets])
-    linked = common >= least * (sizes[:, None] + sizes - common) - 1e-3
-    group = np.arange(len(sets))
-    while True:
-        lowest = np.where(linked, group, len(sets)).min(1)
-        lowest = np.minimum(group, lowest)[np.minimum(group, lowest)]
-        if (lowest == group).all():
-            return group
-        group = lowest
-
-
-def _links(tasks: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Compare the texts of each task; (a, b) says that a belongs to b's group."""
-    sets = (sketches.filter("set IS NOT NULL").select("text", "set").join(tasks.select("text").distinct(), "text", "left_semi")
-            .groupBy("text").agg(F.first("set").alias("set")))
-
-    def rows(batches) -> Iterator[tuple]:
-        for batch in slices(batches, "set", limit=4 << 20):
-            yield from zip(*(batch[c].to_pylist() for c in ("task", "text", "set")))
-
-    def compare(batches):
-        for _, members in groupby(rows(batches), key=lambda r: r[0]):
-            _, texts, own = zip(*members)
-            group = similar_groups([np.frombuffer(s, np.uint32) for s in own])
-            joined = np.flatnonzero(group != np.arange(len(group))).tolist()
-            yield pa.RecordBatch.from_arrays([pa.array([texts[i] for i in joined], pa.binary()),
-                                              pa.array([texts[group[i]] for i in joined], pa.binary())], ["a", "b"])
-
-    return tasks.join(sets, "text").select("task", "text", "set").repartition("task").sortWithinPartitions("task").mapInArrow(
-        compare, "a binary, b binary")
-
-
-def _blocks(count: Column) -> Column:
-    return F.ceil(count / BLOCK).cast("int")
-
-
-def _first_tasks(texts: DataFrame) -> DataFrame:
-    """Buckets of the first bands, split at random into blocks."""
-    members = texts.select("text", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("bucket"))
-    buckets = _distinct_buckets(members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("text")).alias("content")).filter("n > 1"))
-    return members.join(buckets, "bucket").select(
-        "text", F.xxhash64("bucket", F.pmod(F.xxhash64("text", "bucket"), _blocks(F.col("n")))).alias("task"))
-
-
-def _distinct_buckets(buckets: DataFrame) -> DataFrame:
-    """One of the buckets that hold the same texts."""
-    return buckets.groupBy("n", "content").agg(F.min_by(F.struct(*buckets.columns), "bucket").alias("b")).select("b.*")
-
-
-def _second_tasks(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every two texts of a bucket that are in different groups meet in a task.
-
-    Members of the bucket's largest group need not meet each other.  They are cut into
-    blocks, the rest into blocks of its own, and each of the latter meets all blocks.
-    """
-    members = (texts.join(groups, "text", "left").select(
-        "text", F.xxhash64(F.coalesce("group", "text")).alias("group"), F.explode("bands").alias("bucket")))
-    by_group = members.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("text")).alias("content"))
-    buckets = _distinct_buckets(by_group.groupBy("bucket").agg(
-        F.sum("n").alias("n"), F.bit_xor("content").alias("content"), F.count("*").alias("groups"),
-        F.max(F.struct("n", "group")).alias("main")).filter("groups > 1"))
-    placed = members.join(buckets, "bucket").withColumn("is_main", F.col("group") == F.col("main.group")).withColumn(
-        "main_blocks", _blocks(F.col("main.n"))).withColumn("other_blocks", _blocks(F.col("n") - F.col("main.n"))).withColumn(
-        "block", F.pmod(F.xxhash64("text", "bucket"), F.when(F.col("is_main"), F.col("main_blocks")).otherwise(F.col("other_blocks"))))
-    block = F.col("block").cast("int")
-    with_main = F.transform(F.sequence(F.lit(0), F.when(F.col("is_main"), F.col("other_blocks")).otherwise(F.col("main_blocks")) - 1),
-                            lambda i: F.when(F.col("is_main"), F.struct(i.alias("i"), block.alias("j"), F.lit(0).alias("k")))
-                            .otherwise(F.struct(block.alias("i"), i.alias("j"), F.lit(0).alias("k"))))
-    # Two blocks of the rest meet in a task of their own; a single one has met itself.
-    others = F.when(~F.col("is_main") & (F.col("other_blocks") > 1), F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("other_blocks") - 1), lambda i: i != block),
-        lambda i: F.struct(F.least(i, block).alias("i"), F.greatest(i, block).alias("j"), F.lit(1).alias("k"))))
-    return placed.select("text", "bucket", F.explode(F.concat(with_main, F.coalesce(others, F.slice(with_main, 1, 0)))).alias("t")).select(
-        "text", F.xxhash64("bucket", "t.i", "t.j", "t.k").alias("task"))
-
-
-def connected_groups(links: DataFrame) -> DataFrame:
-    """The smallest text each linked text is connected to: text, group.
-
-    Links are rewired towards smaller texts, in turn from each text's larger and
-    smaller neighbours, until every text links to the smallest of its group.
-    """
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    edges = keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "links")
-    before = None
-    while (now := state(edges)) != before:
-        before = now
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(
-            lowest.filter("low < a").select("a", F.col("low").alias("b"))).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(
-            lowest.select("a", F.col("low").alias("b"))).distinct()
-        edges = keep(small, "links")
-    return edges.select(F.col("a").alias("text"), F.col("b").alias("group"))
+    common, sizes = common_elements(sets), np.array([len(s) for s in sets])
+    return first_of_group(common >= least * (sizes[:, None] + sizes - common) - 1e-3)
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
     sketches = _sketches(docs)
-    texts = keep(sketches.filter("bands IS NOT NULL").groupBy("text").agg(F.first("bands").alias("bands")), "near_dedup")
-    first = keep(_links(_first_tasks(texts), sketches), "links")
-    second = _links(_second_tasks(texts, connected_groups(first)), sketches)
+    texts = keep(sketches.filter("bands IS NOT NULL").groupBy("text").agg(F.first("bands").alias("buckets"), F.first(F.octet_length("set") / 4).alias("size")), "near_dedup")
+    first = keep(links(first_tasks(texts, FIRST_BANDS), sketches, similar_groups, np.uint32), "links")
+    second = links(second_tasks(texts, connected_groups(first)), sketches, similar_groups, np.uint32)
     groups = connected_groups(reduce(DataFrame.union, (first, second)))
     members = sketches.select("row", "doc_id", "text_hash", "text").join(groups, "text", "left").select(
         "row", "doc_id", "text_hash", F.coalesce("group", "text").alias("group"))
