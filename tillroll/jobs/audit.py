@@ -3,7 +3,8 @@
 The log is append-only and kept apart from the data tables, so its rows survive
 a build that fails after logging.  Ids continue after the current maximum and
 are assigned without moving the batch: each row's id is its partition's offset
-plus its position inside the partition.
+plus its position inside the partition.  The log's constraints are checked before a
+batch is written: no id occurs twice, and id, time, level and message are never NULL.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tillroll.session import run_folder
 from tillroll.sources.tables import read_table
 
 LEVELS = ("INFO", "ERROR")
+REQUIRED = ("log_id", "log_timestamp", "log_type", "log_msg")
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -64,22 +66,42 @@ def append_log(spark: SparkSession, messages: DataFrame, log_dir: str,
         "log_type", "log_msg", "log_location", "is_error",
         (F.lit(user) if user else F.current_user()).alias("log_user"),
     )
-    out = stamped.persist()
-    written = out.count()
-    out.write.mode("append").option("compression", "zstd").parquet(log_dir)
-    out.unpersist()
-    batch.unpersist()
-    return written
+    try:
+        return write_log(spark, stamped, log_dir)
+    finally:
+        batch.unpersist()
+
+
+def write_log(spark: SparkSession, rows: DataFrame, log_dir: str) -> int:
+    """Append complete log rows (all columns of the log); returns their number.
+
+    A batch with a NULL in a required column, or with an id that occurs twice in it or
+    is already in the log, is refused as a whole.  Only stored rows with ids in the
+    batch's range are read for this; file statistics skip the rest.
+    """
+    batch = rows.select(*schemas.LOGS.names).persist()
+    try:
+        first, last, written = batch.agg(F.min("log_id"), F.max("log_id"), F.count(F.lit(1))).first()
+        broken = {name: n for name, n in constraint_violations(batch).items() if n}
+        if first is not None:
+            stored = read_log(spark, log_dir).where(F.col("log_id").between(first, last)).select("log_id")
+            taken = batch.join(stored, "log_id", "left_semi").count()
+            broken |= {"ids_in_log": taken} if taken else {}
+        if broken:
+            raise ValueError(f"log batch refused: {broken}")
+        batch.write.mode("append").option("compression", "zstd").parquet(log_dir)
+        return written
+    finally:
+        batch.unpersist()
 
 
 def constraint_violations(log: DataFrame) -> dict[str, int]:
     """Rows breaking the log's constraints: a NULL in a required column, or an
     id used more than once.  One aggregation pass plus one grouped count."""
-    required = ("log_id", "log_timestamp", "log_type", "log_msg")
-    nulls = log.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in required]).first()
+    nulls = log.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in REQUIRED]).first()
     repeated = (log.where(F.col("log_id").isNotNull()).groupBy("log_id").count()
                 .where(F.col("count") > 1).count())
-    out = {f"null_{c}": int(nulls[c]) for c in required}
+    out = {f"null_{c}": int(nulls[c]) for c in REQUIRED}
     out["repeated_ids"] = int(repeated)
     return out
 

@@ -185,12 +185,39 @@ def _runner(fn):
     return run
 
 
+def footfall_completed(t: dict[str, DataFrame]) -> DataFrame:
+    """Every counter's visitors for each opening hour, from its first to its last day.
+
+    A counter is a store code and a counter id.  Readings without a date, outside opening
+    hours or outside 0 to ``MAX_PLAUSIBLE_READING`` visitors are ignored, and of several
+    for one date and time the largest counts.  An hour without a reading takes the
+    counter's mean at that hour (NULL if it never had one) and is marked ``filled``.
+    """
+    readings = t["traffic"].select(rtrim_blanks("plant").alias("plant"), rtrim_blanks("frame_id").alias("frame_id"), "date",
+                                   rtrim_blanks("time").alias("time"), _hour().alias("hour"), "quantity")
+    valid = readings.where(F.col("frame_id").isNotNull() & F.col("date").isNotNull() & F.col("hour").between(FIRST_HOUR, LAST_HOUR)
+                           & F.col("quantity").between(0, MAX_PLAUSIBLE_READING))
+    measured = (valid.groupBy("plant", "frame_id", "date", "hour", "time").agg(F.max("quantity").alias("quantity"))
+                .groupBy("plant", "frame_id", "date", "hour").agg(F.sum("quantity").cast("double").alias("measured")))
+    days = measured.groupBy("plant", "frame_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    hours = days.select("plant", "frame_id", F.explode(F.sequence("first", "last")).alias("date")).select(
+        "*", F.explode(F.sequence(F.lit(FIRST_HOUR), F.lit(LAST_HOUR))).alias("hour"))
+    same = F.col("h.plant").eqNullSafe(F.col("m.plant"))
+    for name in ("frame_id", "date", "hour"):
+        same = same & (F.col(f"h.{name}") == F.col(f"m.{name}"))
+    usual = F.avg("measured").over(Window.partitionBy("h.plant", "h.frame_id", "h.hour"))
+    return hours.alias("h").join(measured.alias("m"), same, "left").select(
+        "h.plant", "h.frame_id", "h.date", "h.hour", F.coalesce("measured", usual).alias("visitors"),
+        F.col("measured").isNull().alias("filled"))
+
+
 run_traffic_by_store = _runner(traffic_by_store)
 run_store_footfall_daily = _runner(store_footfall_daily)
 run_footfall_hourly_profile = _runner(footfall_hourly_profile)
 run_footfall_missing_hours = _runner(footfall_missing_hours)
 run_daily_conversion = _runner(daily_conversion)
 run_footfall_forecast = _runner(footfall_forecast)
+run_footfall_completed = _runner(footfall_completed)
 
 
 # Reference SQL (DuckDB).
@@ -252,3 +279,21 @@ d AS (SELECT coalesce(r.plant, v.plant) AS plant, coalesce(r.day, v.day) AS day,
 SELECT plant, day, receipts, visitors, receipts::DOUBLE / NULLIF(visitors, 0) AS conversion
 FROM d WHERE plant IN (SELECT plant FROM k)
 """
+
+FOOTFALL_COMPLETED_SQL = """
+WITH readings AS (
+  SELECT rtrim(plant, ' ') AS plant, rtrim(frame_id, ' ') AS frame_id, date, rtrim(time, ' ') AS time,
+         try_cast(substr(time, 1, 2) AS INT) AS hour, quantity
+  FROM traffic WHERE date IS NOT NULL AND frame_id IS NOT NULL AND quantity BETWEEN 0 AND 5000),
+slots AS (SELECT plant, frame_id, date, hour, time, max(quantity) AS quantity FROM readings
+          WHERE hour BETWEEN 8 AND 22 GROUP BY ALL),
+measured AS (SELECT plant, frame_id, date, hour, sum(quantity)::DOUBLE AS visitors FROM slots GROUP BY ALL),
+days AS (SELECT plant, frame_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+         FROM measured GROUP BY plant, frame_id),
+hours AS (SELECT *, unnest(range(8, 23))::INT AS hour FROM days)
+SELECT h.plant, h.frame_id, h.date, h.hour,
+       coalesce(m.visitors, avg(m.visitors) OVER (PARTITION BY h.plant, h.frame_id, h.hour)) AS visitors,
+       m.visitors IS NULL AS filled
+FROM hours h LEFT JOIN measured m ON h.plant IS NOT DISTINCT FROM m.plant AND h.frame_id = m.frame_id
+  AND h.date = m.date AND h.hour = m.hour
+"""

@@ -22,9 +22,10 @@ def _as_text_schema(schema: T.StructType) -> T.StructType:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-                   sep: str = ";", mode: str = "FAILFAST") -> DataFrame:
+                   sep: str = ";", mode: str = "FAILFAST", multiline: bool = False) -> DataFrame:
     """Read a delimited file with ``schema``; with ``header`` the first line is
-    skipped whatever its names are (columns bind by position)."""
+    skipped whatever its names are (columns bind by position).  ``multiline`` allows
+    line breaks inside quoted text; each file is then read by one task."""
     return (
         spark.read.schema(_as_text_schema(schema))
         .option("header", header)
@@ -36,10 +37,20 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header:
         .option("emptyValue", "")
         .option("nullValue", NULL_MARKER)
         .option("mode", mode)
+        .option("multiLine", multiline)
         .csv(path)
     )
 
 
+def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
+    """Write a folder of delimited files that ``read_delimited`` reads back unchanged:
+    with a header, NULL as an empty field and empty text as ``""``."""
+    (df.write.mode("errorifexists").option("header", True).option("sep", sep)
+     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def read_delimited_with_rejects(spark: SparkSession, path: str, schema: T.StructType,
                                 reject_limit: int = 10, header: bool = False,
                                 sep: str = ";") -> DataFrame:
