@@ -28,8 +28,9 @@ SHARD_SLOTS = 4096
 MAX_REPEATS = 3
 #: Words that one task packs in order; larger sources are packed in several lanes.
 LANE_WORDS = 1 << 20
-#: The list of sources is held by the driver and sent to tasks; more is an error.
-MAX_SOURCES = 10_000
+#: Sizes and targets of the sources are held by the driver and sent to tasks, a few ten bytes
+#: for each; more sources are an error.
+MAX_SOURCES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -130,10 +131,10 @@ def _pieces(sized: DataFrame, sources: list[Source], block_words: int) -> DataFr
     """The part of each document in each block: row, s, lane, local block, start, words."""
     lanes = F.broadcast(sized.sparkSession.createDataFrame(
         [(s.name, i, s.lanes) for i, s in enumerate(sources)], "source string, s int, lanes int"))
-    in_lane = Window.partitionBy("s", "lane").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    in_lane = Window.partitionBy("s", "lane").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = (sized.filter("size > 0").alias("d")
               .join(lanes.alias("l"), F.col("d.source").eqNullSafe(F.col("l.source")))
-              .select("row", "size", "s", F.pmod(F.xxhash64("row"), F.col("lanes")).alias("lane"))
+              .select("row", "size", "s", "key", F.pmod("key", F.col("lanes")).alias("lane"))
               .withColumn("at", F.coalesce(F.sum("size").over(in_lane), F.lit(0))))
     block = F.explode(F.sequence(F.floor(F.col("at") / block_words), F.floor((F.col("at") + F.col("size") - 1) / block_words)))
     start = F.greatest(F.lit(0), F.col("local") * block_words - F.col("at"))
@@ -146,7 +147,9 @@ def mix_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words
              seed: int = 1) -> tuple[list[Source], DataFrame]:
     """The sources, and which part of which document each slot takes.
 
-    ``sized`` has row (unique), source and size in words.  The plan has row, start and
+    ``sized`` has row (unique), key (a hash of the document), source and size in words.
+    Documents are packed in the order of their keys, so the mix doesn't depend on how the
+    input is split.  The plan has row, start and
     words (the part), pass (0 for a block's first use), shard and slot.
     """
     spark = sized.sparkSession
@@ -186,7 +189,7 @@ def mix_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words
 
 
 def _sized(docs: DataFrame, *more: Column) -> DataFrame:
-    return keep(docs.select(F.monotonically_increasing_id().alias("row"), F.col("source").cast("string").alias("source"),
+    return keep(docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("key"), F.col("source").cast("string").alias("source"),
                             word_count(text_of()).cast("long").alias("size"), *more), "mix_documents")
 
 
@@ -197,7 +200,7 @@ def mix_report(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFra
     own.  An empty table gives no rows.
     """
     sized = _sized(docs, F.col("doc_id"))
-    sources, plan = mix_plan(sized.select("row", "source", "size"), weights)
+    sources, plan = mix_plan(sized.select("row", "key", "source", "size"), weights)
     totals = F.broadcast(sized.sparkSession.createDataFrame(
         [(s.name, s.size, s.target) for s in sources], "source string, source_size long, target double"))
     taken = plan.groupBy("row").agg(F.sum("words").alias("taken"))
@@ -214,7 +217,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Data
     ``n_chars``, where there is one, is set to the new length.
     """
     stored = _sized(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    _, plan = mix_plan(stored.select("row", "source", "size"), weights)
+    _, plan = mix_plan(stored.select("row", "key", "source", "size"), weights)
     parts = plan.groupBy("row", "pass").agg(
         F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.struct("start", "words"))).alias("parts"))
     # Cut where a word begins, so white space stays with the word before it.
