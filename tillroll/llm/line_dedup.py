@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import keep, read_corpus, text_of
+from tillroll.llm.corpus import keep, let, read_corpus, text_of
 
 WINDOW = 3
 
@@ -35,14 +35,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                              lambda line, i: F.struct(i.alias("at"), F.btrim(line, space).alias("line"))),
                  lambda x: x["line"] != "").alias("lines"))
     # Two hashes with different seeds make a 128-bit window key.
-    windows = rows.filter(F.size("lines") >= WINDOW).select("key", F.col("lines.at").alias("at"), F.posexplode(
-        F.transform(F.slice("lines.line", 1, F.size("lines") - (WINDOW - 1)), lambda line, i: F.struct(
-            F.xxhash64(line, *(F.get("lines.line", i + k) for k in range(1, WINDOW))).alias("a"),
-            F.xxhash64(F.lit(1), line, *(F.get("lines.line", i + k) for k in range(1, WINDOW))).alias("b"))))
-    ).select("key", "pos", F.slice("at", F.col("pos") + 1, WINDOW).alias("at"), "col.a", "col.b")
+    def window(lines: Column, i: Column) -> Column:
+        own = [F.get(lines, i + k) for k in range(WINDOW)]
+        return F.struct(F.array(*(x["at"] for x in own)).alias("at"), F.xxhash64(*(x["line"] for x in own)).alias("a"),
+                        F.xxhash64(F.lit(1), *(x["line"] for x in own)).alias("b"))
+
+    windows = rows.filter(F.size("lines") >= WINDOW).select("key", F.posexplode(let(F.col("lines"), lambda lines: F.transform(
+        F.sequence(F.lit(0), F.size(lines) - WINDOW), lambda i: window(lines, i))))).select("key", "pos", "col.*")
     windows = keep(windows, "line_dedup")
-    first = (windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("key", "pos")).alias("first"))
-             .filter("n > 1").drop("n"))
+    # Stored first, so that the join shuffles both sides and Spark can split a very common window.
+    first = keep(windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("key", "pos")).alias("first"))
+                 .filter("n > 1").drop("n"), "line_dedup")
     # Where a later place overlaps the first in the same text, the shared lines stay.
     inside = F.when(F.col("key") == F.col("first.key"),
                     F.greatest(F.lit(0), F.col("first.pos") + WINDOW - F.col("pos"))).otherwise(0)
@@ -57,27 +60,29 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     All columns of ``docs`` stay, in order; only ``text`` changes, and ``n_chars`` where
     there is one.  NULL texts stay NULL, documents of fewer than three lines stay as
-    they are, and rows that repeat both id and text are treated as one document.
+    they are, and rows that repeat both id and text are treated as one document.  An
+    ``n_lines_removed`` that ``docs`` already has is replaced.
     """
     named = {name.lower(): name for name in docs.columns}
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     found = rows.withColumn("key", _document_key(F.col("row"))).join(
         repeated_lines(docs).withColumnRenamed("key", "found"),
         (F.col("key.text_hash") == F.col("found.text_hash")) & F.col("key.doc_id").eqNullSafe(F.col("found.doc_id")), "left")
-    lines = F.split(F.col("row.text"), "\n")
+
     # The lines between removed ones, as slices: from each removed line to the next.
-    edges = F.concat(F.array(F.lit(-1)), F.col("removed"), F.array(F.size("lines")))
-    parts = F.transform(F.slice("edges", 1, F.size("edges") - 1), lambda start, i: F.slice(
-        "lines", start + 2, F.get("edges", i + 1) - start - 1))
-    found = found.withColumn("lines", F.when(F.col("removed").isNotNull(), lines)).withColumn("edges", edges)
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(parts), "\n"))
+    def parts(lines: Column) -> Column:
+        return let(F.concat(F.array(F.lit(-1)), F.col("removed"), F.array(F.size(lines))), lambda edges: F.transform(
+            F.slice(edges, 1, F.size(edges) - 1), lambda start, i: F.slice(lines, start + 2, F.get(edges, i + 1) - start - 1)))
+
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.flatten(let(F.split(F.col("row.text"), "\n"), parts)), "\n"))
     changed = {"text": text}
     if "n_chars" in named:
         changed["n_chars"] = F.when(F.col("removed").isNull(), F.col("row.n_chars")).otherwise(
             F.length("new").cast("long"))
     return found.withColumn("new", text).select(
         *((F.col("new") if c.lower() == "text" else changed.get(c.lower(), F.col(f"row.`{c}`"))).alias(c)
-          for c in docs.columns),
+          for c in docs.columns if c.lower() != "n_lines_removed"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_lines_removed"))
 
 
