@@ -36,7 +36,10 @@ CLASSES = (
 
 #: Letters cased like words: one case, a capital first, or such words run together.
 CASED = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{3,}+)*+|[A-Z]++)"
-PLACEHOLDER = r"(?i:example|sample|placeholder|changeme|your[_-]|dummy|xxxx|test)"
+#: Words that mark a made-up key, cased as words are; other casing is chance.
+PLACEHOLDER = "(?:" + "|".join(
+    form for word in ("example", "sample", "placeholder", "changeme", "your[_-]", "dummy", "xxxx", "test")
+    for form in (word, word.capitalize(), word.upper())) + ")"
 #: A whole path part that is a word, and not itself a placeholder.
 PLAIN_PART = rf"(?<![A-Za-z0-9+])(?!{PLACEHOLDER}(?![A-Za-z0-9+])|(?i:your[_-])){CASED}(?![A-Za-z0-9+])"
 
@@ -90,20 +93,21 @@ def peak_entropy(value: Column, width: int = WINDOW) -> Column:
     counts, so only their two terms are replaced.
     """
     head = F.substring(value, 1, width)
-    chars = F.array_distinct(F.split(head, ""))
-    start = F.aggregate(chars, F.lit(0.0), lambda total, c: total + F.when(c == "", 0.0).otherwise(_plogp(_count(head, c))))
+    start = F.aggregate(F.array_distinct(F.split(head, "")), F.lit(0.0),
+                        lambda total, c: total + F.when(c == "", 0.0).otherwise(_plogp(_count(head, c))))
 
-    def step(state: Column, i: Column) -> Column:
-        middle = value.substr(i + 1, F.lit(width - 1))
-        out = _count(middle, value.substr(i, F.lit(1)))
-        into = _count(middle, value.substr(i + width, F.lit(1)))
+    def step(chars: Column, state: Column, i: Column) -> Column:
+        middle = F.array_join(F.slice(chars, i + 1, width - 1), "")
+        out = _count(middle, F.get(chars, i - 1))
+        into = _count(middle, F.get(chars, i + width - 1))
         total = state["total"] - _plogp(out + 1) + _plogp(out) + _plogp(into + 1) - _plogp(into)
         return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
 
     moves = F.when(F.length(value) > width, F.sequence(F.lit(1), F.length(value) - width)).otherwise(
         F.array().cast("array<int>"))
-    least = let(start, lambda s: F.aggregate(
-        moves, F.struct(s.alias("total"), s.alias("least")), step, lambda state: state["least"]))
+    # Characters are looked up in an array: finding one in a string means counting from its start.
+    least = let(start, lambda s: let(F.split(value, ""), lambda chars: F.aggregate(
+        moves, F.struct(s.alias("total"), s.alias("least")), lambda state, i: step(chars, state, i), lambda state: state["least"])))
     return F.log2(F.lit(float(width))) - least / width
 
 
