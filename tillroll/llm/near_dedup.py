@@ -1,6 +1,6 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-Texts are sets of five-word shingles, weighted by how often they occur.  A ProbMinHash
+Texts are sets of five-word shingles, which weigh a little more where they repeat.  A ProbMinHash
 signature samples shingles so that two texts agree in each place with their probability
 Jaccard similarity.  Texts that agree in a whole band of places become candidates, and
 candidates are linked when the Jaccard similarity of their shingle sets is 0.8 or more.
@@ -26,7 +26,10 @@ from tillroll.llm.linking import common_elements, connected_groups, first_of_gro
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 25 bands of 5 places: two texts of similarity 0.8 share one with probability 0.9999.
+#: A shingle weighs 1, and up to this much more the more often its text repeats it.
+REPEATS_WEIGH = 0.05
+#: 25 bands of 5 places.  Two texts of similarity 0.8 agree in a place with a probability of 0.78
+#: or more, whatever they repeat, and so share a band with 0.9998 or more.
 BANDS, ROWS = 25, 5
 FIRST_BANDS = 5
 
@@ -90,7 +93,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                     known.add(key)
                     found, times = np.unique(shingles(words), return_counts=True)
                     sets.append(found)
-                    weights.append(1 + np.log(times))
+                    weights.append(1 + REPEATS_WEIGH * (1 - 1 / times))
             bands = iter(())
             if sets:
                 owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
