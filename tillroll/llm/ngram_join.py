@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import hashlib
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import keep, mixed, read_corpus, slices, text_of
@@ -33,6 +34,8 @@ PERCENT = 85
 #: Shingles that the first prefixes must share, in percent of a document's.
 FIRST_MATCHES = 2
 FIRST_BUCKETS = 5
+#: Bits of the bitmap that tells texts which may be linked from others, as a power of two.
+MARK_BITS = 26
 #: Words whose hashes a task remembers.
 KNOWN_WORDS = 1 << 20
 
@@ -45,15 +48,28 @@ class _WordHashes(dict):
         return value
 
 
-def shingle_set(text: bytes, hashes: dict[bytes, int]) -> np.ndarray:
-    """The sorted hashes of a text's shingles; fewer words are one shingle, none are none."""
-    words = text.lower().split()
-    own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    out = np.full(len(words) - width + 1 if words else 0, width, np.uint64)
-    for i in range(width):
-        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + own[i:i + len(out)])
-    return np.unique(out)
+def shingle_sets(texts: list[list[bytes]], hashes: dict[bytes, int]) -> list[np.ndarray]:
+    """The sorted hashes of each text's shingles; fewer words are one shingle, none are none.
+
+    All texts are hashed in one go, as if they were one; shingles across their ends are left out.
+    """
+    sizes = [len(words) for words in texts]
+    own = np.fromiter(map(hashes.__getitem__, chain.from_iterable(texts)), np.uint64, sum(sizes))
+    own = np.concatenate([own, np.zeros(SHINGLE_WORDS, np.uint64)])
+    rolled = np.zeros(len(own) - SHINGLE_WORDS, np.uint64)
+    for i in range(SHINGLE_WORDS):
+        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + own[i:i + len(rolled)]
+    rolled, sets, start = mixed(rolled), [], 0
+    for size in sizes:
+        if size >= SHINGLE_WORDS:
+            sets.append(np.unique(rolled[start:start + size - SHINGLE_WORDS + 1]))
+        else:
+            short = np.full(1, size, np.uint64)
+            for value in own[start:start + size]:
+                short = mixed(short) * np.uint64(0x9E3779B97F4A7C15) + value
+            sets.append(short[:size])
+        start += size
+    return sets
 
 
 def spare(size):
@@ -61,32 +77,57 @@ def spare(size):
     return size * (100 - PERCENT) // 100
 
 
-def _sets(docs: DataFrame, whole: bool) -> DataFrame:
-    """doc_id, text (a key of the set, NULL if empty), size, and the set or its first prefix.
+def _sets(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """doc_id, text (a key of its words, NULL if it has none), size, and its first prefix.
 
-    A task gives each set once.
+    With ``wanted``, only texts that may be among these are given, with their whole sets.
+    A task gives each text's shingles once.
     """
     def sketch(batches):
-        hashes, known = _WordHashes(), set()
+        hashes, known = _WordHashes(), {}
         for batch in slices(batches, limit=4 << 20):
-            keys, sizes, sets = [], [], []
-            for text in batch["text"].to_pylist():
-                own = shingle_set(text, hashes)
-                key = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None
-                new = key is not None and key not in known
-                if new:
-                    known.add(key)
-                prefix = len(own) if whole else spare(len(own)) + max(1, len(own) * FIRST_MATCHES // 100)
+            texts, keys, new = [t.lower().split() for t in batch["text"].to_pylist()], [], []
+            for words in texts:
+                key = hashlib.blake2b(b" ".join(words), digest_size=16).digest() if words else None
+                new.append(key is not None and key not in known and (wanted is None or _is_marked(wanted, key)))
+                if new[-1]:
+                    known[key] = 0
                 keys.append(key)
-                sizes.append(len(own))
-                sets.append(own[:prefix].tobytes() if new else None)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
-                                              pa.array(sets, pa.binary())], ["doc_id", "text", "size", "set"])
+            sets = shingle_sets([words for words, own in zip(texts, new) if own], hashes)
+            known.update((key, len(own)) for key, own in zip([k for k, own in zip(keys, new) if own], sets))
+            if wanted is None:
+                sets = [own[:spare(len(own)) + max(1, len(own) * FIRST_MATCHES // 100)] for own in sets]
+            left = iter(sets)
+            out = pa.table({"doc_id": batch["doc_id"], "text": pa.array(keys, pa.binary()),
+                            "size": pa.array([known.get(key, 0) for key in keys], pa.int64()),
+                            "set": pa.array([next(left).tobytes() if own else None for own in new], pa.binary())})
+            yield from (out if wanted is None else out.filter(pa.array(new, pa.bool_()))).to_batches()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().cast("binary").alias("text"))
     return rows.mapInArrow(sketch, "doc_id long, text binary, size long, set binary")
 
 
+def _marks(texts: DataFrame) -> np.ndarray:
+    """A bitmap of 8 MB, whatever the number of texts, with a bit for each one's key.
+
+    It lets tasks pass over most other texts before anything is shuffled.  The more texts
+    share a bit, the more others get through, which costs time but changes no result.
+    """
+    bit = F.shiftright(F.conv(F.hex(F.substring("text", 1, 4)), 16, 10).cast("long"), 32 - MARK_BITS) + 1
+    parts = texts.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for row in parts:
+        own = np.frombuffer(row["bits"], np.uint8)
+        marks[(row["part"] - 1) * len(own):row["part"] * len(own)] = own
+    return marks
+
+
+def _is_marked(marks: np.ndarray, key: bytes) -> bool:
+    bit = int.from_bytes(key[:4], "big") >> (32 - MARK_BITS)
+    return bool(marks[bit >> 3] >> (bit & 7) & 1)
+
+
 def _shingles(sets: DataFrame, shortest: bool = False) -> DataFrame:
     """A row for each shingle of each set, or of the prefix that must share one: id, shingle."""
     def spread(batches):
@@ -155,13 +196,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
     ``component_id`` is the smallest doc_id that links lead to, the document's own
-    included; rows with equal sets are linked.  Words are in lower case (A-Z).  A document
+    included.  Words are in lower case (A-Z).  A document
     of one to three words is one shingle.  Without words, or with a NULL text, it has none
     and is linked with nothing.  A NULL doc_id counts only where a component has no other.
     """
-    rows = keep(_sets(docs, whole=False), "ngram_join")
-    left = _with_company(rows)
-    sets = keep(_sets(docs, whole=True).filter("set IS NOT NULL").join(left, "text", "left_semi"), "ngram_join")
+    rows = keep(_sets(docs), "ngram_join")
+    sets = keep(_sets(docs, _marks(_with_company(rows))), "ngram_join")
     sets = keep(sets.join(_with_company(sets), "text", "left_semi"), "ngram_join")
     texts = _buckets(sets)
     first = keep(links(first_tasks(texts, FIRST_BUCKETS), sets, linked_groups, np.uint64), "links")
