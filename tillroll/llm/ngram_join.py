@@ -32,7 +32,7 @@ SHINGLE_WORDS = 4
 #: Two documents are linked when they share this many percent of their shingles together.
 PERCENT = 85
 #: Shingles that the first prefixes must share, in percent of a document's.
-FIRST_MATCHES = 2
+FIRST_MATCHES = 5
 FIRST_BUCKETS = 5
 #: Bits of the bitmap that tells texts which may be linked from others, as a power of two.
 MARK_BITS = 26
@@ -128,6 +128,14 @@ def _is_marked(marks: np.ndarray, key: bytes) -> bool:
     return bool(marks[bit >> 3] >> (bit & 7) & 1)
 
 
+def _marked(sets: DataFrame, marks: np.ndarray) -> DataFrame:
+    def choose(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([_is_marked(marks, key) for key in batch["text"].to_pylist()], pa.bool_()))
+
+    return sets.mapInArrow(choose, sets.schema)
+
+
 def _shingles(sets: DataFrame, shortest: bool = False) -> DataFrame:
     """A row for each shingle of each set, or of the prefix that must share one: id, shingle."""
     def spread(batches):
@@ -202,7 +210,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     rows = keep(_sets(docs), "ngram_join")
     sets = keep(_sets(docs, _marks(_with_company(rows))), "ngram_join")
-    sets = keep(sets.join(_with_company(sets), "text", "left_semi"), "ngram_join")
+    left = _with_company(sets)
+    sets = keep(_marked(sets, _marks(left)).join(left, "text", "left_semi"), "ngram_join")
     texts = _buckets(sets)
     first = keep(links(first_tasks(texts, FIRST_BUCKETS), sets, linked_groups, np.uint64), "links")
     second = links(second_tasks(texts, connected_groups(first)), sets, linked_groups, np.uint64)
