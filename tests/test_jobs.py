@@ -183,3 +183,11 @@ def test_refresh_and_backfill_resume(spark, scratch_dir):
     fresh = f"{scratch_dir}/bf2"
     mart.backfill(spark, SOURCE, fresh, months)
     assert resumed == _sorted_rows(mart.backfill_reports(spark, fresh, months))
+
+
+def test_source_preview_shows_unchanged_rows(spark):
+    traffic = read_table(spark, SOURCE, "traffic")
+    preview = loads.source_preview(traffic)
+    assert preview.schema == traffic.schema and preview.count() == 10
+    assert preview.exceptAll(traffic).isEmpty()
+    assert loads.source_preview(traffic.limit(3)).count() == 3

@@ -1,36 +1,2 @@
 """Column expressions shared by the plans: all built-in Spark functions, so they stay
 inside whole-stage code generation."""
-
-from tillroll.functions.dates import (
-    month_end,
-    month_start,
-    parse_day_text,
-    parse_run_date,
-    to_compact,
-)
-from tillroll.functions.money import (
-    exact_discount_term,
-    gross,
-    mart_discount_term,
-    safe_ratio,
-)
-from tillroll.functions.text import (
-    hash_bucket,
-    rtrim_blanks,
-    row_text,
-)
-
-__all__ = [
-    "exact_discount_term",
-    "gross",
-    "hash_bucket",
-    "mart_discount_term",
-    "month_end",
-    "month_start",
-    "parse_day_text",
-    "parse_run_date",
-    "row_text",
-    "rtrim_blanks",
-    "safe_ratio",
-    "to_compact",
-]
