@@ -6,6 +6,7 @@ sales carry a promotion.
   side per store.
 * ``promo_revenue_share`` splits each store's monthly revenue and units into
   lines that carry a coupon of a known promotion and the rest.
+* ``promo_uplift`` compares promoted products sold with and without their coupon.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
+from tillroll.functions.money import safe_ratio
 from tillroll.functions.text import rtrim_blanks
 from tillroll.operators.mart import store_lines
 from tillroll.plans.report import DEFAULT_END, DEFAULT_START, store_report
@@ -48,6 +50,20 @@ def store_report_restated(t: dict[str, DataFrame], start=DEFAULT_START, end=DEFA
     )
 
 
+def promoted_products(coupons: DataFrame, promos: DataFrame) -> DataFrame:
+    """Distinct (billnum, material) with a coupon of a known promotion, marked ``promoted``."""
+    promo_ids = bounded_broadcast(
+        promos.select(rtrim_blanks("coupon_promo").alias("promo_key"))
+        .where(F.col("promo_key").isNotNull()).distinct(), within=promos)
+    return (
+        coupons.where(F.col("bill").isNotNull() & F.col("material").isNotNull())
+        .withColumn("promo_key", rtrim_blanks("coupon_promo"))
+        .join(promo_ids, "promo_key", "left_semi")
+        .select(F.col("bill").alias("billnum"), "material").distinct()
+        .withColumn("promoted", F.lit(True))
+    )
+
+
 def promo_revenue_share(t: dict[str, DataFrame]) -> DataFrame:
     """Per store and month of the line: revenue and units on lines whose
     (receipt, product) carries a coupon of a known promotion, the rest, and the
@@ -56,16 +72,7 @@ def promo_revenue_share(t: dict[str, DataFrame]) -> DataFrame:
     The coupon side is reduced to distinct (receipt, product) keys before it
     meets the lines, so a line is flagged once however many coupons it has.
     """
-    promo_ids = bounded_broadcast(
-        t["promos"].select(rtrim_blanks("coupon_promo").alias("promo_key"))
-        .where(F.col("promo_key").isNotNull()).distinct(), within=t["promos"])
-    promoted = (
-        t["coupons"].where(F.col("bill").isNotNull() & F.col("material").isNotNull())
-        .withColumn("promo_key", rtrim_blanks("coupon_promo"))
-        .join(promo_ids, "promo_key", "left_semi")
-        .select(F.col("bill").alias("billnum"), "material").distinct()
-        .withColumn("promoted", F.lit(True))
-    )
+    promoted = promoted_products(t["coupons"], t["promos"])
     lines = store_lines(t["bills_item"], t["bills_head"], t["stores"]).where(F.col("calday").isNotNull())
     flagged = lines.join(promoted, ["billnum", "material"], "left")
     on_promo = F.coalesce(F.col("promoted"), F.lit(False))
@@ -85,6 +92,29 @@ def promo_revenue_share(t: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def promo_uplift(t: dict[str, DataFrame]) -> DataFrame:
+    """Per store and month: how products that promotions name sell with their coupon and
+    without it.
+
+    A basket is one such product on one receipt.  ``units_ratio`` is the units per basket
+    with a coupon over those without; NULL where one kind is missing or sold nothing.
+    """
+    named = bounded_broadcast(t["promos"].select("material").where(F.col("material").isNotNull()).distinct(),
+                              within=t["promos"])
+    items = t["bills_item"].where(F.col("calday").isNotNull()).join(named, "material", "left_semi")
+    baskets = store_lines(items, t["bills_head"], t["stores"]).groupBy(
+        "billnum", "material", "plant", month_start(F.col("calday")).alias("month_start")).agg(
+        F.sum(F.col("qty") * F.col("weight")).alias("units"), F.sum(F.col("gross") * F.col("weight")).alias("revenue"))
+    flagged = baskets.join(promoted_products(t["coupons"], t["promos"]), ["billnum", "material"], "left")
+    sums = []
+    for kind, chosen in (("with", F.col("promoted").isNotNull()), ("without", F.col("promoted").isNull())):
+        sums += [F.count_if(chosen).alias(f"baskets_{kind}"),
+                 F.coalesce(F.sum(F.when(chosen, F.col("units"))), F.lit(0)).cast("bigint").alias(f"units_{kind}"),
+                 F.coalesce(F.sum(F.when(chosen, F.col("revenue"))), F.lit(0)).cast("decimal(38,2)").alias(f"revenue_{kind}")]
+    return flagged.groupBy("plant", "month_start").agg(*sums).withColumn("units_ratio", safe_ratio(
+        safe_ratio(F.col("units_with"), F.col("baskets_with")), safe_ratio(F.col("units_without"), F.col("baskets_without"))))
+
+
 def run_store_report_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The default window's report as loaded and restated.  Reads ``source_dir``."""
     return store_report_restated(read_retail(spark, source_dir))
@@ -95,7 +125,31 @@ def run_promo_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return promo_revenue_share(read_retail(spark, source_dir))
 
 
+def run_promo_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of promoted products with and without coupon.  Reads ``source_dir``."""
+    return promo_uplift(read_retail(spark, source_dir))
+
+
 # Reference SQL (DuckDB).
+PROMO_UPLIFT_SQL = """
+WITH l AS (
+  SELECT rtrim(h.plant) AS plant, date_trunc('month', i.calday)::DATE AS month_start, i.billnum, i.material, i.qty,
+         i.netval + i.tax AS gross, EXISTS (
+           SELECT 1 FROM coupons c WHERE c.bill = i.billnum AND c.material = i.material
+           AND rtrim(c.coupon_promo) IN (SELECT rtrim(coupon_promo) FROM promos WHERE coupon_promo IS NOT NULL)) AS used
+  FROM bills_item i JOIN bills_head h USING (billnum) JOIN stores s ON rtrim(s.plant) = rtrim(h.plant)
+  WHERE i.calday IS NOT NULL AND i.material IN (SELECT material FROM promos WHERE material IS NOT NULL)),
+g AS (SELECT plant, month_start,
+        count(DISTINCT (billnum, material)) FILTER (used) AS baskets_with,
+        coalesce(sum(qty) FILTER (used), 0)::BIGINT AS units_with,
+        coalesce(sum(gross) FILTER (used), 0)::DECIMAL(38,2) AS revenue_with,
+        count(DISTINCT (billnum, material)) FILTER (NOT used) AS baskets_without,
+        coalesce(sum(qty) FILTER (NOT used), 0)::BIGINT AS units_without,
+        coalesce(sum(gross) FILTER (NOT used), 0)::DECIMAL(38,2) AS revenue_without
+      FROM l GROUP BY ALL)
+SELECT *, (units_with / nullif(baskets_with, 0)) / nullif(units_without / nullif(baskets_without, 0), 0) AS units_ratio FROM g
+"""
+
 PROMO_REVENUE_SHARE_SQL = """
 WITH promoted AS (
   SELECT DISTINCT c.bill AS billnum, c.material FROM coupons c
