@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.text import rtrim_blanks
+
 CORRUPT = "_corrupt_record"
 # A text that never occurs in the sources: with it as the NULL marker, a quoted
 # empty field stays empty text while an unquoted empty field still reads as NULL.
@@ -51,32 +53,50 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def read_delimited_with_rejects(spark: SparkSession, path: str, schema: T.StructType,
-                                reject_limit: int = 10, header: bool = False,
-                                sep: str = ";") -> DataFrame:
-    """Read a delimited file, dropping malformed rows while there are fewer than
-    ``reject_limit`` of them; at the limit the read fails.
+def read_with_faults(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+                     sep: str = ";", multiline: bool = False) -> DataFrame:
+    """Every row of a delimited file as text, with ``fault``, ``raw_text`` and ``file``.
 
-    The malformed rows are counted in the same pass that parses them, through a
-    column of the raw text of rejected lines.
+    ``fault`` is NULL for a row that fits ``schema``; otherwise it says that the row has
+    the wrong number of fields, or names the first column whose value doesn't fit its type
+    or, trailing blanks aside, its width.  ``raw_text`` is the row as the file has it; a
+    row with the right number of fields is written anew, without needless quotes.
     """
-    with_corrupt = T.StructType(_as_text_schema(schema).fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("header", header).option("sep", sep)
-        .option("quote", '"').option("escape", '"')
-        .option("emptyValue", "").option("nullValue", NULL_MARKER)
+    names = schema.fieldNames()
+    text = T.StructType([T.StructField(name, T.StringType()) for name in [*names, CORRUPT]])
+    rows = (
+        spark.read.schema(text)
+        .option("header", header).option("enforceSchema", True).option("sep", sep)
+        .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+        .option("emptyValue", "").option("nullValue", NULL_MARKER).option("multiLine", multiline)
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)
     )
-    # Parsing the corrupt-record column alone is not allowed, so the frame is
-    # persisted once and both the count and the good rows come from it.
-    raw = raw.persist()
-    rejects = raw.where(F.col(CORRUPT).isNotNull()).count()
+    faults = [F.when(F.col(CORRUPT).isNotNull(), F.lit("wrong number of fields"))]
+    for field in schema.fields:
+        value, width = F.col(field.name), field.metadata.get("width")
+        if not isinstance(field.dataType, T.StringType):
+            faults.append(F.when(value.isNotNull() & value.try_cast(field.dataType).isNull(),
+                                 F.lit(f"{field.name} is not of type {field.dataType.simpleString()}")))
+        elif width:
+            faults.append(F.when(F.length(rtrim_blanks(value)) > width, F.lit(f"{field.name} is wider than {width}")))
+    again = F.to_csv(F.struct(*names), {
+        "sep": sep, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    return rows.select(*names, F.coalesce(*faults).alias("fault"), F.coalesce(F.col(CORRUPT), again).alias("raw_text"),
+                       F.col("_metadata.file_path").alias("file"))
+
+
+def read_delimited_with_rejects(spark: SparkSession, path: str, schema: T.StructType,
+                                reject_limit: int = 10, header: bool = False,
+                                sep: str = ";") -> DataFrame:
+    """Read a delimited file, dropping malformed rows while there are fewer than
+    ``reject_limit`` of them; at the limit the read fails."""
+    rows = read_with_faults(spark, path, schema, header, sep)
+    rejects = rows.where(F.col("fault").isNotNull()).count()
     if rejects >= reject_limit:
-        raw.unpersist()
         raise ValueError(f"{path}: {rejects} malformed rows reach the reject limit {reject_limit}")
-    return raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return rows.where(F.col("fault").isNull()).select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType,
