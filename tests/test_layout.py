@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from tests.conftest import sample_dirs
-from tillroll.jobs.layout import bucketed_bill_layout, dedup_facts
+from tillroll.jobs.layout import bucket_count, bucketed_bill_layout, dedup_facts
 from tillroll.plans import report
 from tillroll.sources.tables import read_retail
 
@@ -42,3 +42,7 @@ def test_dedup_facts(spark, scratch_dir):
     for name in ("bills_head", "bills_item"):
         df = tables[name]
         assert removed[name] == df.count() - df.distinct().count()
+
+
+def test_bucket_count_follows_table_size():
+    assert [bucket_count(n) for n in (0, 80_000_000, 80_000_001, 10**9, 10**13)] == [16, 16, 32, 256, 65_536]

@@ -15,7 +15,16 @@ from tillroll.plans import footfall, promotions, quality
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_retail
 
-DEFAULT_BUCKETS = 16
+# A bucket is read by one task: five million receipt lines are about 150 MB of Parquet.
+LINES_PER_BUCKET = 5_000_000
+FEWEST_BUCKETS, MOST_BUCKETS = 16, 65_536  # Spark refuses tables of more than 100,000 buckets
+
+
+def bucket_count(lines: int) -> int:
+    """Buckets for a table of ``lines`` rows: a power of two, so that tables of different
+    sizes still join bucket by bucket after coalescing."""
+    needed = -(-lines // LINES_PER_BUCKET)
+    return min(MOST_BUCKETS, max(FEWEST_BUCKETS, 1 << max(0, needed - 1).bit_length()))
 
 
 def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
@@ -38,9 +47,11 @@ def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
 
 
 def bucketed_bill_layout(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                         buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, DataFrame]:
+                         buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Write bills_head and bills_item bucketed alike on billnum; returns both
-    tables as read back from the catalog."""
+    tables as read back from the catalog.  The number of buckets follows from the
+    number of lines unless it is given."""
+    buckets = buckets or bucket_count(tables["bills_item"].count())
     suffix = uuid.uuid4().hex[:8]
     head = write_bucketed(tables["bills_head"], f"bills_head_{suffix}", f"{root}/bills_head", buckets)
     item = write_bucketed(tables["bills_item"], f"bills_item_{suffix}", f"{root}/bills_item", buckets)
