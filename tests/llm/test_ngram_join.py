@@ -69,3 +69,28 @@ def test_dear_candidates_need_more_matches():
     sets.append(np.unique(np.concatenate([sets[7][:280], sets[8][:5]])))
     group = ngram_join.linked_groups(sets)
     assert group[60] == 7 and (group[:60] == np.arange(60)).all()
+
+
+def test_common_shingles_go_last():
+    """Shingles are marked by their highest bits; the order is otherwise kept."""
+    shift = np.uint64(64 - ngram_join.MARK_BITS)
+    own = np.arange(1, 20, dtype=np.uint64) << shift
+    marks = np.zeros((1 << ngram_join.MARK_BITS) // 8, np.uint8)
+    marks[0], marks[1] = 0b00001010, 0b00000001  # 1, 3 and 8
+    got = (ngram_join.common_last(own, marks) >> shift).tolist()
+    assert got == [i for i in range(1, 20) if i not in (1, 3, 8)] + [1, 3, 8]
+
+
+@pytest.mark.parametrize("most", [1 << 23, 20, 0])
+def test_quoted_passage(spark, monkeypatch, most):
+    """Made-up texts of which most quote one passage, with any number of common shingles marked."""
+    monkeypatch.setattr(ngram_join, "COMMON_TEXTS", 3)
+    monkeypatch.setattr(ngram_join, "COMMON_SHINGLES", most)
+    rng = random.Random(3)
+    passage, rows = [f"p{i}" for i in range(60)], []
+    for i in range(40):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([5, 8, 60, 90]))]
+        rows += [" ".join(own + passage), " ".join(own[:-1] + passage)] if i % 3 else [" ".join(passage + own)]
+    rows = list(enumerate(rows, 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, ngram_join.similar_documents(docs).collect())) == brute_force(rows)

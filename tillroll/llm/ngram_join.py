@@ -8,7 +8,9 @@ and more matches are asked for:
 
 1. A short prefix of every document.  One with too many shingles that no other document
    has there can't be linked to any; these are most.
-2. All shingles of the documents that are left, in the same way.
+2. All shingles of the documents that are left, in the same way.  This also tells which
+   shingles are common.  They go last from here on, as a passage that many documents quote
+   would otherwise bring all of these together.
 3. Documents that share a shingle of their shortest prefixes meet in tasks.  There each
    one's prefix grows while its candidates would cost more than that to verify.
 """
@@ -22,7 +24,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import keep, mixed, read_corpus, slices, text_of
@@ -34,8 +36,10 @@ PERCENT = 85
 #: Shingles that the first prefixes must share, in percent of a document's.
 FIRST_MATCHES = 5
 FIRST_BUCKETS = 5
-#: Bits of the bitmap that tells texts which may be linked from others, as a power of two.
+#: Bits of a bitmap that marks texts or shingles, as a power of two.
 MARK_BITS = 26
+#: Shingles of fewer texts than this aren't common, and at most so many are marked as common.
+COMMON_TEXTS, COMMON_SHINGLES = 16, 1 << 23
 #: Words whose hashes a task remembers.
 KNOWN_WORDS = 1 << 20
 
@@ -107,14 +111,14 @@ def _sets(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, text binary, size long, set binary")
 
 
-def _marks(texts: DataFrame) -> np.ndarray:
-    """A bitmap of 8 MB, whatever the number of texts, with a bit for each one's key.
+def _marks(rows: DataFrame, bit: Column) -> np.ndarray:
+    """A bitmap of 8 MB, whatever the number of rows, in which each one's bit is set.
 
-    It lets tasks pass over most other texts before anything is shuffled.  The more texts
-    share a bit, the more others get through, which costs time but changes no result.
+    Tasks use it to pass over most other texts before anything is shuffled, and to order
+    shingles.  Rows may share a bit, which costs time but changes no result.
     """
-    bit = F.shiftright(F.conv(F.hex(F.substring("text", 1, 4)), 16, 10).cast("long"), 32 - MARK_BITS) + 1
-    parts = texts.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+    bit = bit + 1
+    parts = rows.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
     for row in parts:
@@ -123,17 +127,42 @@ def _marks(texts: DataFrame) -> np.ndarray:
     return marks
 
 
+def _text_marks(texts: DataFrame) -> np.ndarray:
+    return _marks(texts, F.shiftright(F.conv(F.hex(F.substring("text", 1, 4)), 16, 10).cast("long"), 32 - MARK_BITS))
+
+
+def _common_marks(counts: DataFrame) -> np.ndarray:
+    """Marks of the most common shingles, as many as leave most of the bitmap empty."""
+    common, level = counts.filter("shingle IS NOT NULL"), F.floor(F.log2("n"))
+    lowest, total = 64, 0
+    for row in sorted(common.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > COMMON_SHINGLES:
+            break
+        lowest = row["level"]
+    return _marks(common.filter(level >= lowest), F.shiftrightunsigned("shingle", 64 - MARK_BITS))
+
+
 def _is_marked(marks: np.ndarray, key: bytes) -> bool:
     bit = int.from_bytes(key[:4], "big") >> (32 - MARK_BITS)
     return bool(marks[bit >> 3] >> (bit & 7) & 1)
 
 
-def _marked(sets: DataFrame, marks: np.ndarray) -> DataFrame:
-    def choose(batches):
+def common_last(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The shingles in their order, but with those marked as common after the others."""
+    bits = (shingles >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    return shingles[np.argsort(common[bits >> 3] >> (bits & 7).astype(np.uint8) & 1, kind="stable")]
+
+
+def _ordered(sets: DataFrame, wanted: np.ndarray, common: np.ndarray) -> DataFrame:
+    """The sets of texts that may be among those wanted, common shingles last."""
+    def order(batches):
         for batch in batches:
-            yield batch.filter(pa.array([_is_marked(marks, key) for key in batch["text"].to_pylist()], pa.bool_()))
+            batch = batch.filter(pa.array([_is_marked(wanted, key) for key in batch["text"].to_pylist()], pa.bool_()))
+            own = [common_last(np.frombuffer(s, np.uint64), common).tobytes() for s in batch["set"].to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("set"), "set", pa.array(own, pa.binary()))
 
-    return sets.mapInArrow(choose, sets.schema)
+    return sets.mapInArrow(order, sets.schema)
 
 
 def _shingles(sets: DataFrame, shortest: bool = False) -> DataFrame:
@@ -150,10 +179,18 @@ def _shingles(sets: DataFrame, shortest: bool = False) -> DataFrame:
         spread, "id long, shingle long")
 
 
-def _with_company(sets: DataFrame) -> DataFrame:
+def _counts(sets: DataFrame) -> DataFrame:
+    """How many shingles each text has alone (id, n), and how many texts have each common one (shingle, n)."""
+    alone = F.col("id") == F.col("last")
+    return keep(_shingles(sets).groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("n"))
+                .filter(alone | (F.col("n") >= COMMON_TEXTS))
+                .groupBy(F.when(alone, F.col("id")).alias("id"), F.when(~alone, F.col("shingle")).alias("shingle"))
+                .agg(F.sum(F.when(alone, 1).otherwise(F.col("n"))).alias("n")), "ngram_join")
+
+
+def _with_company(sets: DataFrame, counts: DataFrame) -> DataFrame:
     """The texts whose shingles here are not too often theirs alone: text."""
-    alone = (_shingles(sets).groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).filter("id = last")
-             .groupBy("id").agg(F.count("*").alias("alone")))
+    alone = counts.filter("id IS NOT NULL").select("id", F.col("n").alias("alone"))
     texts = sets.filter("set IS NOT NULL").select("text", "size", F.xxhash64("text").alias("id")).distinct()
     return keep(texts.join(alone, "id", "left").filter(
         F.coalesce("alone", F.lit(0)) <= F.floor(F.col("size") * (100 - PERCENT) / 100)).select("text"), "ngram_join")
@@ -209,9 +246,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     and is linked with nothing.  A NULL doc_id counts only where a component has no other.
     """
     rows = keep(_sets(docs), "ngram_join")
-    sets = keep(_sets(docs, _marks(_with_company(rows))), "ngram_join")
-    left = _with_company(sets)
-    sets = keep(_marked(sets, _marks(left)).join(left, "text", "left_semi"), "ngram_join")
+    sets = keep(_sets(docs, _text_marks(_with_company(rows, _counts(rows)))), "ngram_join")
+    counts = _counts(sets)
+    left = _with_company(sets, counts)
+    sets = keep(_ordered(sets, _text_marks(left), _common_marks(counts)).join(left, "text", "left_semi"), "ngram_join")
     texts = _buckets(sets)
     first = keep(links(first_tasks(texts, FIRST_BUCKETS), sets, linked_groups, np.uint64), "links")
     second = links(second_tasks(texts, connected_groups(first)), sets, linked_groups, np.uint64)
