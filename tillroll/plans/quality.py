@@ -203,17 +203,14 @@ def load_reconciliation(t: dict[str, DataFrame], start=DEFAULT_START, end=DEFAUL
             rtrim_blanks(c).alias(c) if dict(df.dtypes)[c] == "string" else F.col(c)
             for c in df.columns
         ])
-        # One pass: group identical rows, then count groups and rows per class.
-        grouped = trimmed.groupBy(*trimmed.columns).agg(F.count(F.lit(1)).alias("copies"))
-        d = F.col(date_col)
+        d, none = F.col(date_col), F.lit(0).cast("bigint")
         in_range = (d >= F.lit(start)) & (d <= F.lit(end))
-        copies = F.col("copies")
-        parts.append(grouped.agg(
-            F.coalesce(F.sum(F.when(in_range, copies)), F.lit(0)).alias("source_rows"),
-            F.count(F.when(in_range, F.lit(1))).alias("distinct_rows"),
-            F.coalesce(F.sum(F.when(d.isNull(), copies)), F.lit(0)).alias("null_date_rows"),
-            F.coalesce(F.sum(F.when(d.isNotNull() & ~in_range, copies)), F.lit(0)).alias("outside_rows"),
-        ).select(
+        # Only rows of the range are grouped; of the others the date alone is read.
+        inside = trimmed.where(in_range).groupBy(*trimmed.columns).agg(F.count(F.lit(1)).alias("source_rows")).select(
+            "source_rows", F.lit(1).cast("bigint").alias("distinct_rows"), none.alias("null_date_rows"), none.alias("outside_rows"))
+        others = df.agg(F.count_if(d.isNull()).alias("null_date_rows"), F.count_if(~in_range).alias("outside_rows")).select(
+            none.alias("source_rows"), none.alias("distinct_rows"), "null_date_rows", "outside_rows")
+        parts.append(inside.unionByName(others).agg(*[F.sum(c).alias(c) for c in others.columns]).select(
             F.lit(name).alias("table_name"),
             F.col("source_rows").cast("bigint").alias("source_rows"),
             F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
