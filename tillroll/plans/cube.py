@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import gross, safe_ratio
 from tillroll.operators.mart import store_lines
-from tillroll.sources.tables import read_retail, read_table
+from tillroll.sources.tables import deal, read_retail, read_table, tasks_for
 
 DIMENSIONS = ("month_start", "plant", "material")
 FLAGS = ("all_months", "all_stores", "all_materials")
@@ -30,14 +30,17 @@ def _first_of_receipt(rows: DataFrame) -> DataFrame:
     """Marks, for each set of dimensions, one row for every value that a receipt has there.
 
     Adding the marks counts distinct receipts, and marks can be added at any level.  Rows
-    are partitioned by receipt once; the windows of one order share a sort.
+    are partitioned by receipt once and sorted once per order, in which a new value shows
+    as a change from the row before.
     """
     for order in _ORDERS:
+        window = Window.partitionBy("billnum").orderBy(*order)
+        new, marks = F.row_number().over(window) == 1, {}
         for size in range(3):
-            name = _mark(order[:size])
-            if name not in rows.columns:
-                window = Window.partitionBy("billnum", *order[:size]).orderBy(*order[size:])
-                rows = rows.withColumn(name, (F.row_number().over(window) == 1).cast("int"))
+            if size:
+                new = new | ~F.col(order[size - 1]).eqNullSafe(F.lag(order[size - 1]).over(window))
+            marks[_mark(order[:size])] = new.cast("int")
+        rows = rows.withColumns({name: mark for name, mark in marks.items() if name not in rows.columns})
     return rows.withColumn(_mark(DIMENSIONS), F.lit(1))
 
 
@@ -59,7 +62,7 @@ def sales_cube(t: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.col("gross") * F.col("weight")).cast("decimal(38,2)").alias("revenue"),
         F.sum(F.col("qty") * F.col("weight")).alias("units"))
     levels = [level for size in range(4) for level in combinations(DIMENSIONS, size)]
-    detail = _first_of_receipt(per_receipt).groupBy(*DIMENSIONS).agg(
+    detail = deal(_first_of_receipt(per_receipt), tasks_for(t["bills_item"]), "plant", "material").groupBy(*DIMENSIONS).agg(
         F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), *(F.sum(_mark(v)).alias(_mark(v)) for v in levels))
     totals = detail.cube(*DIMENSIONS).agg(
         *(F.grouping(d).cast("boolean").alias(flag) for d, flag in zip(DIMENSIONS, FLAGS)),

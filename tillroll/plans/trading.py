@@ -37,7 +37,8 @@ def price_realization(t: dict[str, DataFrame]) -> DataFrame:
     Only lines with a day, a product, and units and value above 0 count.
     """
     lines = (store_lines(t["bills_item"].where((F.col("qty") > 0) & F.col("calday").isNotNull()
-                                               & F.col("material").isNotNull()), t["bills_head"], t["stores"])
+                                               & F.col("material").isNotNull()), t["bills_head"], t["stores"],
+                          within=t["bills_item"])
              .where(F.col("gross") > 0)
              # Whole cents divide to the same double for equal prices, whatever the quantity.
              .select("plant", "material", month_start(F.col("calday")).alias("month_start"), "qty", "gross", "weight",
