@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck, sample_dirs
 from tillroll.operators.mart import store_lines
-from tillroll.plans import cube
+from tillroll.plans import cube, sales
 from tillroll.sources import tables
 
 
@@ -34,3 +34,7 @@ def _check(spark, run, sql):
 
 def test_sales_cube(spark, large):
     _check(spark, cube.run_sales_cube, cube.SALES_CUBE_SQL)
+
+
+def test_frequent_product_pairs(spark, large):
+    _check(spark, sales.run_frequent_product_pairs, sales.FREQUENT_PRODUCT_PAIRS_SQL)
