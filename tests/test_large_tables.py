@@ -38,3 +38,7 @@ def test_sales_cube(spark, large):
 
 def test_frequent_product_pairs(spark, large):
     _check(spark, sales.run_frequent_product_pairs, sales.FREQUENT_PRODUCT_PAIRS_SQL)
+
+
+def test_store_month_over_month(spark, large):
+    _check(spark, sales.run_store_month_over_month, sales.STORE_MONTH_OVER_MONTH_SQL)
