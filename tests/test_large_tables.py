@@ -7,9 +7,19 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck, sample_dirs
 from tillroll.operators.mart import store_lines
-from tillroll.plans import cube, sales
+from tillroll.plans import cube, promotions, sales
 from tillroll.sources import tables
 
+PROMO_DAILY_DISCOUNT_SQL = """
+SELECT rtrim(s.plant) AS plant, i.calday,
+       CAST(sum(CASE WHEN p.promo_type = 1 THEN p.discount ELSE (p.discount // 100) * (i.netval + i.tax) END) AS DECIMAL(38,4)) AS discount,
+       count(DISTINCT c.coupon_num) AS coupons
+FROM stores s JOIN bills_head h ON rtrim(s.plant) = rtrim(h.plant) JOIN bills_item i ON i.billnum = h.billnum
+JOIN coupons c ON c.bill = i.billnum AND c.material = i.material
+JOIN promos p ON rtrim(p.coupon_promo) = rtrim(c.coupon_promo)
+WHERE i.calday IS NOT NULL GROUP BY 1, 2
+"""
+
 
 @pytest.fixture()
 def large(monkeypatch):
@@ -42,3 +52,7 @@ def test_frequent_product_pairs(spark, large):
 
 def test_store_month_over_month(spark, large):
     _check(spark, sales.run_store_month_over_month, sales.STORE_MONTH_OVER_MONTH_SQL)
+
+
+def test_promo_daily_discount(spark, large):
+    _check(spark, promotions.run_promo_daily_discount, PROMO_DAILY_DISCOUNT_SQL)

@@ -19,7 +19,7 @@ from tillroll.functions.money import gross, whole_hundreds
 from tillroll.functions.text import rtrim_blanks
 from tillroll.operators.mart import coupon_promo_rows, store_lines
 from tillroll.plans.report import DEFAULT_END, DEFAULT_START
-from tillroll.sources.tables import bounded_broadcast, read_retail
+from tillroll.sources.tables import bounded_broadcast, deal, read_retail, tasks_for
 
 
 def unmatched_coupons(t: dict[str, DataFrame]) -> DataFrame:
@@ -117,8 +117,9 @@ def _line_groups(t: dict[str, DataFrame], start=None, end=None, by_day: bool = F
 
 
 def _matched_coupon_rows(t: dict[str, DataFrame]) -> DataFrame:
+    """Coupon rows with each promotion row of their id, dealt by receipt as the lines are."""
     return (
-        coupon_promo_rows(t["coupons"], t["promos"])
+        coupon_promo_rows(deal(t["coupons"], tasks_for(t["bills_item"]), "bill"), t["promos"])
         .where(F.col("promo_hit"))
         .withColumnRenamed("bill", "billnum")
     )
