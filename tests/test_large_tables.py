@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck, sample_dirs
 from tillroll.operators.mart import store_lines
-from tillroll.plans import cube, promotions, sales
+from tillroll.plans import cube, insights, promotions, sales
 from tillroll.sources import tables
 
 PROMO_DAILY_DISCOUNT_SQL = """
@@ -56,3 +56,7 @@ def test_store_month_over_month(spark, large):
 
 def test_promo_daily_discount(spark, large):
     _check(spark, promotions.run_promo_daily_discount, PROMO_DAILY_DISCOUNT_SQL)
+
+
+def test_promo_revenue_share(spark, large):
+    _check(spark, insights.run_promo_revenue_share, insights.PROMO_REVENUE_SHARE_SQL)

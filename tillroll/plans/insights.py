@@ -19,7 +19,7 @@ from tillroll.functions.money import safe_ratio
 from tillroll.functions.text import rtrim_blanks
 from tillroll.operators.mart import store_lines
 from tillroll.plans.report import DEFAULT_END, DEFAULT_START, store_report
-from tillroll.sources.tables import bounded_broadcast, read_retail
+from tillroll.sources.tables import bounded_broadcast, deal, read_retail, tasks_for
 
 FACTS = ("bills_head", "bills_item", "coupons", "traffic")
 
@@ -50,18 +50,19 @@ def store_report_restated(t: dict[str, DataFrame], start=DEFAULT_START, end=DEFA
     )
 
 
-def promoted_products(coupons: DataFrame, promos: DataFrame) -> DataFrame:
-    """Distinct (billnum, material) with a coupon of a known promotion, marked ``promoted``."""
+def promoted_products(coupons: DataFrame, promos: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Distinct (billnum, material) with a coupon of a known promotion, marked ``promoted``;
+    dealt by receipt over ``tasks`` if given."""
     promo_ids = bounded_broadcast(
         promos.select(rtrim_blanks("coupon_promo").alias("promo_key"))
         .where(F.col("promo_key").isNotNull()).distinct(), within=promos)
-    return (
+    products = (
         coupons.where(F.col("bill").isNotNull() & F.col("material").isNotNull())
         .withColumn("promo_key", rtrim_blanks("coupon_promo"))
         .join(promo_ids, "promo_key", "left_semi")
-        .select(F.col("bill").alias("billnum"), "material").distinct()
-        .withColumn("promoted", F.lit(True))
+        .select(F.col("bill").alias("billnum"), "material")
     )
+    return deal(products, tasks, "billnum").distinct().withColumn("promoted", F.lit(True))
 
 
 def promo_revenue_share(t: dict[str, DataFrame]) -> DataFrame:
@@ -70,9 +71,10 @@ def promo_revenue_share(t: dict[str, DataFrame]) -> DataFrame:
     promoted share of revenue.
 
     The coupon side is reduced to distinct (receipt, product) keys before it
-    meets the lines, so a line is flagged once however many coupons it has.
+    meets the lines, so a line is flagged once however many coupons it has.  Lines of a
+    large table are shuffled once, by receipt, for both joins.
     """
-    promoted = promoted_products(t["coupons"], t["promos"])
+    promoted = promoted_products(t["coupons"], t["promos"], tasks_for(t["bills_item"]))
     lines = store_lines(t["bills_item"], t["bills_head"], t["stores"]).where(F.col("calday").isNotNull())
     flagged = lines.join(promoted, ["billnum", "material"], "left")
     on_promo = F.coalesce(F.col("promoted"), F.lit(False))
@@ -102,10 +104,10 @@ def promo_uplift(t: dict[str, DataFrame]) -> DataFrame:
     named = bounded_broadcast(t["promos"].select("material").where(F.col("material").isNotNull()).distinct(),
                               within=t["promos"])
     items = t["bills_item"].where(F.col("calday").isNotNull()).join(named, "material", "left_semi")
-    baskets = store_lines(items, t["bills_head"], t["stores"]).groupBy(
+    baskets = store_lines(items, t["bills_head"], t["stores"], within=t["bills_item"]).groupBy(
         "billnum", "material", "plant", month_start(F.col("calday")).alias("month_start")).agg(
         F.sum(F.col("qty") * F.col("weight")).alias("units"), F.sum(F.col("gross") * F.col("weight")).alias("revenue"))
-    flagged = baskets.join(promoted_products(t["coupons"], t["promos"]), ["billnum", "material"], "left")
+    flagged = baskets.join(promoted_products(t["coupons"], t["promos"], tasks_for(t["bills_item"])), ["billnum", "material"], "left")
     sums = []
     for kind, chosen in (("with", F.col("promoted").isNotNull()), ("without", F.col("promoted").isNull())):
         sums += [F.count_if(chosen).alias(f"baskets_{kind}"),
