@@ -60,3 +60,7 @@ def test_promo_daily_discount(spark, large):
 
 def test_promo_revenue_share(spark, large):
     _check(spark, insights.run_promo_revenue_share, insights.PROMO_REVENUE_SHARE_SQL)
+
+
+def test_weekday_store_profile(spark, large):
+    _check(spark, sales.run_weekday_store_profile, sales.WEEKDAY_STORE_PROFILE_SQL)
