@@ -64,3 +64,7 @@ def test_promo_revenue_share(spark, large):
 
 def test_weekday_store_profile(spark, large):
     _check(spark, sales.run_weekday_store_profile, sales.WEEKDAY_STORE_PROFILE_SQL)
+
+
+def test_basket_size_histogram(spark, large):
+    _check(spark, sales.run_basket_size_histogram, sales.BASKET_SIZE_HISTOGRAM_SQL)
