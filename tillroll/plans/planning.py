@@ -56,9 +56,11 @@ def _predictors(sales: DataFrame, until: dt.date) -> DataFrame:
         F.min(F.when(history, F.col("calday"))).alias("first"), _units(None, until).alias("ever"),
         _units(until - dt.timedelta(HORIZON), until).alias("recent"),
         _units(until, until + dt.timedelta(HORIZON)).alias("actual")).where(F.col("first").isNotNull())
-    stores = pairs.groupBy("plant").agg(F.sum("ever").alias("in_store"))
-    products = pairs.groupBy("material").agg(F.sum("ever").alias("in_chain"))
-    chain = pairs.agg(F.min("first"), F.sum("ever")).first()
+    # Summed from the sales, as the pairs would each time have to be formed again.
+    past, ever = sales.where(history), F.coalesce(F.sum("units"), F.lit(0))
+    stores = past.groupBy("plant").agg(ever.alias("in_store"))
+    products = past.groupBy("material").agg(ever.alias("in_chain"))
+    chain = past.agg(F.min("calday"), ever).first()
     weeks = HORIZON / max(HORIZON, (until - (chain[0] or until)).days)
     return pairs.join(stores, "plant").join(products, "material").select(
         "plant", "material", "recent", "actual", (F.col("ever") * weeks).alias("own"),
