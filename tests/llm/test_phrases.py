@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -31,6 +32,23 @@ def test_filters_are_lossless(size, id_bits):
     assert dict(found) == collections.Counter(map(tuple, grams.T.tolist()))
 
 
+def test_merging_takes_little_memory():
+    """Merging needs little beside the filters and its result, however many n-grams there are."""
+    rng = np.random.default_rng(3)
+    grams = rng.integers(0, 3000, (2, 1 << 21))
+    shards = [QuotientFilter.of(*pack(list(own), 20)) for own in np.split(grams, 4, axis=1)]
+    tracemalloc.start()
+    merged = QuotientFilter.merged(shards, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    ids, counts = np.unique(grams[0] << 20 | grams[1], return_counts=True)
+    found = unpack(merged.left, merged.right, 2, 20)
+    order = np.lexsort(found.T[::-1])
+    assert (found[order, 0] << 20 | found[order, 1]).tolist() == ids[counts > 1].tolist()
+    assert merged.counts[order].tolist() == counts[counts > 1].tolist()
+    assert peak < sum(f.left.nbytes + f.right.nbytes + f.counts.nbytes for f in shards)
+
+
 def brute_force(rows, least, top):
     counts, sizes = collections.defaultdict(collections.Counter), collections.Counter()
     for _, text, lang in rows:

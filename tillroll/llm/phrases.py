@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.llm.corpus import keep, numbered, read_corpus, slices, text_of
-from tillroll.llm.quotient_filter import QuotientFilter, half_width, pack, unpack
+from tillroll.llm.quotient_filter import SORTED_GRAMS, QuotientFilter, half_width, pack, unpack
 
 MOST_WORDS = 5
 LEAST_COUNT = 100
@@ -112,7 +112,9 @@ def _count(coded: DataFrame, sizes: range, id_bits: int, part_bits: int) -> Data
                     start = np.flatnonzero(np.all([linked[k:len(ids) - size + 1 + k] for k in range(size - 1)], axis=0))
                     half = half_width(size, id_bits)
                     cut = min(part_bits, half)
-                    grams = QuotientFilter.of(*pack([ids[start + k] for k in range(size)], id_bits))
+                    grams = QuotientFilter.merged([
+                        QuotientFilter.of(*pack([ids[some + k] for k in range(size)], id_bits))
+                        for some in np.split(start, range(SORTED_GRAMS, len(start), SORTED_GRAMS))])
                     rows = [(batch["shard"][i].as_py(), batch["lang"][i].as_py(), size, part, *held.encode(half, cut))
                             for part, held in grams.parts(cut, half)]
                     yield from pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema).to_batches()
@@ -131,8 +133,7 @@ def _merge(filters: DataFrame, id_bits: int, part_bits: int, least: int) -> Data
         cut = min(part_bits, half)
         own = [QuotientFilter.decode(half, cut, part, *(table[c][i].as_py() for c in ("entries", "runs", "low", "right", "counts")))
                for i in range(table.num_rows)]
-        whole = QuotientFilter.merged(own)
-        whole = whole.chosen(whole.counts >= least)
+        whole = QuotientFilter.merged(own, least)
         grams = unpack(whole.left, whole.right, size, id_bits)
         rows = [{"shard": None, "lang": lang, "pairs": None,
                  "grams": [{"ids": ids, "f": f} for ids, f in zip(grams.tolist(), whole.counts.tolist())]}]

@@ -16,6 +16,8 @@ _U = np.uint64
 ROUNDS = 4
 #: A packed n-gram has two halves of 64 bits at most.
 MAX_BITS = 128
+#: N-grams that are sorted at once, about.  Sorting takes several times their own memory.
+SORTED_GRAMS = 1 << 18
 
 
 def half_width(size: int, id_bits: int) -> int:
@@ -103,9 +105,25 @@ class QuotientFilter:
         return cls(left[first], right[first], np.add.reduceat(each, first) if len(first) else each)
 
     @classmethod
-    def merged(cls, filters: list[QuotientFilter]) -> QuotientFilter:
-        """One filter with the counts of all."""
-        return cls.of(*(np.concatenate([getattr(f, name) for f in filters]) for name in ("left", "right", "counts")))
+    def merged(cls, filters: list[QuotientFilter], least: int = 1) -> QuotientFilter:
+        """One filter with the counts of all, of n-grams found ``least`` times or more.
+
+        The filters are sorted, and are cut alike into ranges that are merged one by one.
+        """
+        longest = max((f.left for f in filters), key=len)
+        ranges = 1 + sum(len(f.left) for f in filters) // SORTED_GRAMS
+        edges = np.unique(longest[np.arange(1, ranges) * len(longest) // ranges])
+        ends = [[0, *np.searchsorted(f.left, edges), len(f.left)] for f in filters]
+        merged = []
+        for i in range(len(edges) + 1):
+            own = cls._joined([f.chosen(slice(*e[i:i + 2])) for f, e in zip(filters, ends)])
+            own = cls.of(own.left, own.right, own.counts)
+            merged.append(own.chosen(own.counts >= least))
+        return cls._joined(merged)
+
+    @classmethod
+    def _joined(cls, filters: list[QuotientFilter]) -> QuotientFilter:
+        return cls(*(np.concatenate([getattr(f, name) for f in filters]) for name in ("left", "right", "counts")))
 
     def chosen(self, rows: np.ndarray | slice) -> QuotientFilter:
         return QuotientFilter(self.left[rows], self.right[rows], self.counts[rows])
