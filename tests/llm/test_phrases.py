@@ -8,8 +8,11 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.llm.corpus import keep
 from tillroll.llm.phrases import collocations
 from tillroll.llm.quotient_filter import QuotientFilter, half_width, pack, unpack
 
@@ -96,3 +99,11 @@ def test_no_phrases(spark):
     docs = spark.createDataFrame([(*r, "x", "x", "x") for r in rows()], DDL)
     assert collocations(docs.limit(0)).count() == 0
     assert collocations(docs.filter("doc_id < 5"), least=1000).count() == 0
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    rows = spark.range(0, 6, 1, 1).select(F.randstr(F.lit(8_000_000), F.lit(1)).cast("binary").alias("tokens"))
+    stored = keep(rows, "large_rows", large_rows=True)
+    [file] = stored.inputFiles()
+    assert pq.read_metadata(file.removeprefix("file:")).num_row_groups > 1
+    assert stored.count() == 6

@@ -15,6 +15,9 @@ from tillroll.session import run_folder
 #: White space between words: blank and the control characters tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+#: How tables of large rows are written.  A task that writes or reads a row group holds all of
+#: it, and by default 100 rows are taken before its size is looked at.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
 
 
 def read_corpus(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
@@ -22,15 +25,15 @@ def read_corpus(spark: SparkSession, source_dir: str, name: str = "documents") -
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def keep(df: DataFrame, job: str) -> DataFrame:
+def keep(df: DataFrame, job: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     This cuts the lineage: later steps, and repeats of lost tasks, read the stored
-    rows instead of computing them again.
+    rows instead of computing them again.  ``large_rows`` is for rows of a megabyte and more.
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.options(**LARGE_ROWS if large_rows else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

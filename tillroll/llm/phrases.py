@@ -71,7 +71,8 @@ def _shards(docs: DataFrame) -> DataFrame:
             yield flush(lang)
 
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_of().cast("binary").alias("text"))
-    return keep(rows.mapInArrow(code, "shard long, lang string, words array<binary>, counts array<long>, tokens binary"), "phrase_shards")
+    return keep(rows.mapInArrow(code, "shard long, lang string, words array<binary>, counts array<long>, tokens binary"),
+                "phrase_shards", large_rows=True)
 
 
 def _coded(shards: DataFrame, local: DataFrame, words: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _coded(shards: DataFrame, local: DataFrame, words: DataFrame) -> DataFrame:
                                                   pa.array([own.tobytes()], pa.binary())], ["shard", "lang", "ids"])
 
     return keep(shards.select("shard", "lang", "tokens", F.size("words").alias("size")).join(known, "shard")
-                .mapInArrow(code, "shard long, lang string, ids binary"), "phrase_ids")
+                .mapInArrow(code, "shard long, lang string, ids binary"), "phrase_ids", large_rows=True)
 
 
 FILTERS = "shard long, lang string, size int, part int, entries int, runs binary, low binary, right binary, counts binary"
@@ -150,7 +151,7 @@ def _merge(filters: DataFrame, id_bits: int, part_bits: int, least: int) -> Data
             ("grams", pa.list_(pa.struct([("ids", pa.list_(pa.int64())), ("f", pa.int64())])))]))
 
     return keep(filters.groupBy("lang", "size", "part").applyInArrow(
-        merge, "shard long, lang string, pairs binary, grams array<struct<ids: array<long>, f: long>>"), "phrase_counts")
+        merge, "shard long, lang string, pairs binary, grams array<struct<ids: array<long>, f: long>>"), "phrase_counts", large_rows=True)
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, part_grams: int = PART_GRAMS) -> tuple[DataFrame, DataFrame]:
