@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sample_dirs
 from tillroll import schemas
 from tillroll.jobs import audit, loads, mart
+from tillroll.operators import storage
 from tillroll.plans.report import store_report
 from tillroll.sources.tables import read_retail, read_table
 
@@ -108,6 +109,20 @@ def test_replace_range_is_restart_safe(spark, scratch_dir):
         F.col("calday").between(dt.date(2021, 2, 1), end)).count()
 
 
+def test_single_month_is_written_without_sorting(spark, scratch_dir, monkeypatch):
+    def partitioned(*_):
+        raise AssertionError("a partitioned write sorts the rows by part")
+
+    monkeypatch.setattr(type(spark.range(1).write), "partitionBy", partitioned)
+    items, schema = read_table(spark, SOURCE, "bills_item"), schemas.TABLES["bills_item"]
+    march = dt.date(2021, 3, 1), dt.date(2021, 3, 31)
+    for _ in range(2):
+        rows = storage.replace_months(spark, items, scratch_dir, "calday", *march, schema)
+        stored = _sorted_rows(storage.read_current(spark, scratch_dir, schema).select("billnum", F.hash("*")))
+        assert stored == _sorted_rows(items.where(F.col("calday").between(*march)).select("billnum", F.hash("*")))
+        assert rows == {"2021-03-01": len(stored)}
+
+
 def test_audit_log_rules(spark, scratch_dir):
     log_dir = os.path.join(scratch_dir, "logs")
     # Made-up log messages for the test.
