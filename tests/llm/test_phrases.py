@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.llm import phrases
 from tillroll.llm.corpus import keep
 from tillroll.llm.phrases import collocations
 from tillroll.llm.quotient_filter import QuotientFilter, half_width, pack, unpack
@@ -101,6 +102,19 @@ def test_no_phrases(spark):
     assert collocations(docs.filter("doc_id < 5"), least=1000).count() == 0
 
 
+def test_shards_take_little_space(spark):
+    """A word of ordinary text takes less than two bytes, and all numbers return as they were."""
+    rng = np.random.default_rng(4)
+    places = rng.zipf(1.3, 200_000) % 50_000
+    docs = spark.createDataFrame([(" ".join(f"w{i}" for i in own), "en") for own in places.reshape(100, -1).tolist()], "text string, lang string")
+    [shard] = phrases._shards(docs.coalesce(1)).collect()
+    assert len(shard["tokens"]) < 2 * len(places)
+    tokens = phrases.expand(shard["tokens"], shard["length"])
+    assert [shard["words"][t - 1].decode() for t in tokens[tokens > 0]] == [f"w{i}" for i in places]
+    for numbers in ([], [0], [1, 255, 256, 1 << 25, (1 << 31) - 1]):
+        assert phrases.expand(phrases.squeeze(np.array(numbers, np.int32)), len(numbers)).tolist() == numbers
+
+
 def test_large_rows_are_stored_in_small_groups(spark):
     rows = spark.range(0, 6, 1, 1).select(F.randstr(F.lit(8_000_000), F.lit(1)).cast("binary").alias("tokens"))
     stored = keep(rows, "large_rows", large_rows=True)

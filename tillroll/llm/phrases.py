@@ -32,6 +32,7 @@ PART_GRAMS = 1 << 22
 
 #: Characters that end a piece of text; a phrase lies within one.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+_ZSTD = pa.Codec("zstd")
 _TO_STOP = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 
 
@@ -40,9 +41,24 @@ def split_words(text: bytes) -> list[bytes]:
     return text.lower().translate(_TO_STOP).replace(b".", b" . ").split() + [b"."]
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits in little space.
+
+    Most are small, so all the first bytes, all the second ones and so on are compressed
+    one after the other.
+    """
+    return _ZSTD.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T), asbytes=True)
+
+
+def expand(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``squeeze`` was given."""
+    planes = np.frombuffer(_ZSTD.decompress(data, 4 * count), np.uint8).reshape(4, count)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(count)
+
+
 def _shards(docs: DataFrame) -> DataFrame:
-    """The corpus as numbers: shard, lang, words, their counts, and tokens, which are
-    places in ``words`` from 1, or 0 for the end of a piece."""
+    """The corpus as numbers: shard, lang, words, their counts, and ``length`` squeezed
+    tokens, which are places in ``words`` from 1, or 0 for the end of a piece."""
     def code(batches):
         task, number = TaskContext.get().partitionId(), count()
         held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
@@ -53,8 +69,8 @@ def _shards(docs: DataFrame) -> DataFrame:
             times = np.bincount(own, minlength=len(places))
             return pa.RecordBatch.from_arrays(
                 [pa.array([task << 32 | next(number)]), pa.array([lang]), pa.array([list(places)[1:]], pa.list_(pa.binary())),
-                 pa.array([times[1:]], pa.list_(pa.int64())), pa.array([own.tobytes()], pa.binary())],
-                ["shard", "lang", "words", "counts", "tokens"])
+                 pa.array([times[1:]], pa.list_(pa.int64())), pa.array([len(own)]), pa.array([squeeze(own)], pa.binary())],
+                ["shard", "lang", "words", "counts", "length", "tokens"])
 
         size: defaultdict[str, int] = defaultdict(int)
         for batch in slices(batches):
@@ -71,7 +87,7 @@ def _shards(docs: DataFrame) -> DataFrame:
             yield flush(lang)
 
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_of().cast("binary").alias("text"))
-    return keep(rows.mapInArrow(code, "shard long, lang string, words array<binary>, counts array<long>, tokens binary"),
+    return keep(rows.mapInArrow(code, "shard long, lang string, words array<binary>, counts array<long>, length long, tokens binary"),
                 "phrase_shards", large_rows=True)
 
 
@@ -85,13 +101,14 @@ def _coded(shards: DataFrame, local: DataFrame, words: DataFrame) -> DataFrame:
                 known = batch["known"][i].values
                 ids = np.zeros(batch["size"][i].as_py() + 1, np.int32)
                 ids[np.asarray(known.field("place")) + 1] = np.asarray(known.field("id"))
-                own = ids[np.frombuffer(batch["tokens"][i].as_py(), np.int32)]
+                own = ids[expand(batch["tokens"][i].as_py(), batch["length"][i].as_py())]
                 own = own[(own > 0) | (np.concatenate([[0], own[:-1]]) > 0)]
                 yield pa.RecordBatch.from_arrays([pa.array([batch["shard"][i].as_py()]), pa.array([batch["lang"][i].as_py()]),
-                                                  pa.array([own.tobytes()], pa.binary())], ["shard", "lang", "ids"])
+                                                  pa.array([len(own)]), pa.array([squeeze(own)], pa.binary())],
+                                                 ["shard", "lang", "length", "ids"])
 
-    return keep(shards.select("shard", "lang", "tokens", F.size("words").alias("size")).join(known, "shard")
-                .mapInArrow(code, "shard long, lang string, ids binary"), "phrase_ids", large_rows=True)
+    return keep(shards.select("shard", "lang", "length", "tokens", F.size("words").alias("size")).join(known, "shard")
+                .mapInArrow(code, "shard long, lang string, length long, ids binary"), "phrase_ids", large_rows=True)
 
 
 FILTERS = "shard long, lang string, size int, part int, entries int, runs binary, low binary, right binary, counts binary"
@@ -103,7 +120,7 @@ def _count(coded: DataFrame, sizes: range, id_bits: int, part_bits: int) -> Data
     def tally(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                ids = np.frombuffer(batch["ids"][i].as_py(), np.int32).astype(np.int64)
+                ids = expand(batch["ids"][i].as_py(), batch["length"][i].as_py()).astype(np.int64)
                 linked = (ids[:-1] > 0) & (ids[1:] > 0)
                 if "pairs" in batch.schema.names:
                     pairs = np.sort(np.concatenate([np.frombuffer(p, np.int64) for p in batch["pairs"][i].as_py()]))
