@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,3 +208,25 @@ def test_source_preview_shows_unchanged_rows(spark):
     assert preview.schema == traffic.schema and preview.count() == 10
     assert preview.exceptAll(traffic).isEmpty()
     assert loads.source_preview(traffic.limit(3)).count() == 3
+
+
+def test_rows_of_several_months_are_written_as_they_come(spark, scratch_dir):
+    """A load opens its files before it has seen all its rows, so it doesn't sort them first."""
+    def rows(batches):
+        day = pa.array([dt.date(2021, 1 + i % 6, 5) for i in range(20_000)])
+        list(batches)
+        yield pa.RecordBatch.from_arrays([day, pa.array([-1] * len(day), pa.int32())], ["day", "files"])
+        for _ in range(100):
+            files = [name for _, _, names in os.walk(f"{scratch_dir}/table") for name in names if name.endswith(".parquet")]
+            if files:
+                break
+            time.sleep(.1)
+        yield pa.RecordBatch.from_arrays([day[:1], pa.array([len(files)], pa.int32())], ["day", "files"])
+
+    source = spark.range(0, 1, 1, 1).mapInArrow(rows, "day date, files int")
+    before = spark.conf.get(storage.OPEN_FILES)
+    assert storage.append_months(source, f"{scratch_dir}/table", "day") == 20_001
+    stored = storage.read_current(spark, f"{scratch_dir}/table", source.schema)
+    assert stored.agg(F.max("files")).first()[0] > 0 and spark.conf.get(storage.OPEN_FILES) == before
+    counts = {r["month"]: r["count"] for r in stored.groupBy(F.month("day").alias("month")).count().collect()}
+    assert counts == {1: 3335, 2: 3334, 3: 3333, 4: 3333, 5: 3333, 6: 3333}
